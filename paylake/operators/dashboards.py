@@ -25,11 +25,8 @@ STANDARD_FORMATS = [("ACH", "ach"), ("CHEQUE", "cheque"), ("CREDIT CARD", "credi
                     ("WIRE", "wire"), ("CASH", "cash"), ("REINVESTMENT", "reinvestment"),
                     ("BITCOIN", "bitcoin")]
 
-_ONE = F.lit(1)
-
-
 def _count() -> F.Column:
-    return F.count(_ONE)
+    return F.count(F.lit(1))
 
 
 def _flagged() -> F.Column:
