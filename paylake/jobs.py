@@ -20,9 +20,10 @@ from paylake.operators import marts as M
 from paylake.operators import quality as Q
 from paylake.operators import staging as S
 from paylake.operators import table_tests as TT
+from paylake.plans import incremental as I
 from paylake.sources import landing as L
 from paylake.sources import sinks
-from paylake.sources.tables import ensure_utc, read_table, warehouse_for
+from paylake.sources.tables import ensure_utc, has_parquet_data, read_table, warehouse_for
 
 # Report time of the health report and of the operations headline: the
 # start of the day after the newest landing a run covers.
@@ -331,3 +332,60 @@ def csv_bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.bad_records(L.parsed_landings(deliveries, lines))
 
 
+
+
+# --- incremental maintenance of the fact -----------------------------------------------
+
+LINEAGE = ("delivery_id", "landed_at", "line_no")
+
+
+def landed_fact_of(spark: SparkSession, data_dir: str,
+                   keep: tuple[str, ...] = ("ingestion_date",)) -> DataFrame:
+    """Fact rows (staged and keyed) of the good records of the kept landings."""
+    deliveries, lines = landings_of(spark, data_dir)
+    good = L.good_records(L.parsed_landings(deliveries, lines),
+                          tuple(k for k in keep if k != "ingestion_date"))
+    return S.fact_from_raw(good, keep)
+
+
+def incremental_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed payments strictly later than the latest payment of the fact."""
+    return I.admit_after_mark(landed_fact_of(spark, data_dir, ()), fact_of(spark, data_dir))
+
+
+def _built_fact(spark: SparkSession, data_dir: str, job: str, warehouse: str | None) -> str:
+    """Path of a job's stored fact, built from the raw payments when absent."""
+    path = warehouse_for(spark, data_dir, job, warehouse) + "/fact_transactions"
+    if not has_parquet_data(spark, path):
+        sinks.write_fact(fact_of(spark, data_dir), path, replace="all")
+    return path
+
+
+def fact_merge_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge every landed payment into the stored fact by transaction_id.
+
+    Among landed rows sharing a key, the later landing wins, then the later
+    line.  Only dates with changed or inserted rows are rewritten.
+    """
+    path = _built_fact(spark, data_dir, "fact_merge", warehouse)
+    delta = landed_fact_of(spark, data_dir, ("landed_at", "line_no"))
+    I.merge_upsert(spark, path, delta, ["landed_at", "line_no"])
+    return sinks.read_fact(spark, path)
+
+
+def fact_incremental_refresh(spark: SparkSession, data_dir: str,
+                             warehouse: str | None = None) -> DataFrame:
+    """Apply the kept landings to the stored fact one landing date at a
+    time, admitting only rows later than the high-water mark."""
+    path = warehouse_for(spark, data_dir, "fact_incremental", warehouse) + "/fact_transactions"
+    return I.incremental_refresh(spark, path, fact_of(spark, data_dir),
+                                 landed_fact_of(spark, data_dir))
+
+
+def fact_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild every date of the stored fact from all raw rows plus every
+    kept landing, ignoring the high-water mark."""
+    path = warehouse_for(spark, data_dir, "fact_full", warehouse) + "/fact_transactions"
+    rows = fact_of(spark, data_dir).unionByName(landed_fact_of(spark, data_dir, ()))
+    I.full_refresh(spark, path, rows)
+    return sinks.read_fact(spark, path)

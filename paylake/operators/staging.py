@@ -24,14 +24,15 @@ def safe_cast_columns(df: DataFrame) -> DataFrame:
             .withColumn("is_laundering", F.col("is_laundering").try_cast("bigint")))
 
 
-def stg_transactions(raw: DataFrame) -> DataFrame:
+def stg_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows that have a timestamp, with ``timestamp`` renamed
     ``transaction_ts`` and the payment format trimmed and upper-cased.
 
     Nothing is de-duplicated; negative or NaN amounts and odd flags pass
     through unchanged; banks, accounts and currencies keep their spelling.
+    Columns named in ``keep`` (such as lineage columns) are passed through.
     """
-    typed = safe_cast_columns(raw.select(*RAW_COLUMNS))
+    typed = safe_cast_columns(raw.select(*RAW_COLUMNS, *keep))
     return (typed
             .where(F.col("timestamp").isNotNull())
             .select(
@@ -40,10 +41,10 @@ def stg_transactions(raw: DataFrame) -> DataFrame:
                 "amount_received", "receiving_currency", "amount_paid",
                 "payment_currency",
                 C.normalize_format("payment_format").alias("payment_format"),
-                "is_laundering"))
+                "is_laundering", *keep))
 
 
-def fact_rows(staging: DataFrame) -> DataFrame:
+def fact_rows(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The sixteen-column payment fact: one row per staging row.
 
     Adds the surrogate key, the UTC date, hour and weekday, and the value
@@ -61,9 +62,10 @@ def fact_rows(staging: DataFrame) -> DataFrame:
         "payment_currency", "receiving_currency", "amount_paid",
         "amount_received", "payment_format", "is_laundering",
         C.value_tier("amount_paid").alias("value_tier"),
+        *keep,
     )
 
 
-def fact_from_raw(raw: DataFrame) -> DataFrame:
-    """Stage and key raw rows in one projection."""
-    return fact_rows(stg_transactions(raw)).select(*FACT_COLUMNS)
+def fact_from_raw(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stage and key raw rows in one projection, keeping ``keep`` columns."""
+    return fact_rows(stg_transactions(raw, keep), keep).select(*FACT_COLUMNS, *keep)

@@ -224,9 +224,11 @@ def parsed_landings(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     return parse_records(records)
 
 
-def good_records(parsed: DataFrame) -> DataFrame:
-    """Loadable records as raw rows with their ingestion_date."""
-    return parsed.where(F.col("reason").isNull()).select(*RAW_COLUMNS, "ingestion_date")
+def good_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Loadable records as raw rows with their ingestion_date (and any of
+    ``delivery_id``, ``landed_at``, ``line_no`` named in ``keep``)."""
+    return (parsed.where(F.col("reason").isNull())
+            .select(*RAW_COLUMNS, "ingestion_date", *keep))
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
