@@ -53,15 +53,16 @@ def sum_skip_nan(c: str | Column, zero_when_empty: bool = True) -> Column:
 
 
 def pct_half_up(part: str | Column, whole: str | Column) -> Column:
-    """100 * part / whole rounded half up to two places, exactly.
+    """100 * part / whole rounded half up (away from zero) to two places.
 
-    Computed in integer arithmetic from the two counts, so the result does
-    not depend on floating-point addition order.  NULL when ``whole`` is 0.
+    Computed exactly in integer arithmetic from the two counts, so the
+    result does not depend on floating-point addition order.  NULL when
+    ``whole`` is not positive.
     """
     p = col_(part).cast("long")
     n = col_(whole).cast("long")
-    num = p * F.lit(20000) + n
-    return F.when(n > 0, F.floor(num / (n * 2)).cast("long") / F.lit(100.0))
+    hundredths = F.floor((F.abs(p) * F.lit(20000) + n) / (n * 2)).cast("long")
+    return F.when(n > 0, F.signum(p) * hundredths / F.lit(100.0))
 
 
 def utc_date(ts: str | Column) -> Column:

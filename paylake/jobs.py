@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions.schemas import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
+from paylake.operators import analysis as A
 from paylake.operators import dashboards as B
 from paylake.operators import marts as M
 from paylake.operators import quality as Q
@@ -389,3 +390,52 @@ def fact_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None
     rows = fact_of(spark, data_dir).unionByName(landed_fact_of(spark, data_dir, ()))
     I.full_refresh(spark, path, rows)
     return sinks.read_fact(spark, path)
+
+
+# --- analyses ------------------------------------------------------------------------
+
+def duplicate_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.duplicate_landing_audit(raw_payments(spark, data_dir))
+
+
+def landing_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.landing_lag_profile(raw_payments(spark, data_dir))
+
+
+def high_water_mark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries, lines = landings_of(spark, data_dir)
+    landed = L.good_records(L.parsed_landings(deliveries, lines), ("delivery_id",))
+    return A.high_water_mark_drops(raw_payments(spark, data_dir), landed)
+
+
+def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = fact_of(spark, data_dir).unionByName(landed_fact_of(spark, data_dir, ()))
+    return A.surrogate_key_collisions(rows)
+
+
+def bank_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.bank_net_position(fact_of(spark, data_dir))
+
+
+def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.account_activity_summary(fact_of(spark, data_dir))
+
+
+def fan_out_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.fan_out_accounts(fact_of(spark, data_dir))
+
+
+def payment_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.payment_amount_outliers(fact_of(spark, data_dir))
+
+
+def top_banks_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top_banks_per_day(fact_of(spark, data_dir))
+
+
+def cumulative_bank_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.cumulative_bank_volume(fact_of(spark, data_dir))
+
+
+def currency_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.currency_week_over_week(fact_of(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paylake import jobs
+from paylake.operators import analysis_sql as AS
 from paylake.operators import dashboards_sql as DS
 from paylake.operators import marts_sql as MS
 from tests.compare import assert_same_rows, duck
@@ -52,3 +53,25 @@ def test_job_matches_reference_sql(spark, warehouse, small_dir, odd_dir, which,
     got = fn(spark, data_dir, **kwargs).collect()
     want = duck(data_dir).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=ordered)
+
+
+ANALYSIS_CASES = [
+    ("duplicate_landing_audit", AS.REPEATED_LOADS_SQL),
+    ("landing_lag_profile", AS.LANDING_LAG_SQL),
+    ("bank_net_position", AS.NET_POSITION_SQL),
+    ("account_activity_summary", AS.ACCOUNT_ACTIVITY_SQL),
+    ("fan_out_accounts", AS.FAN_OUT_SQL),
+    ("payment_amount_outliers", AS.AMOUNT_OUTLIERS_SQL),
+    ("top_banks_per_day", AS.DAILY_TOP_SENDERS_SQL),
+    ("cumulative_bank_volume", AS.RUNNING_BANK_VOLUME_SQL),
+    ("currency_week_over_week", AS.WEEKLY_CURRENCY_CHANGE_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("name,sql", ANALYSIS_CASES, ids=[c[0] for c in ANALYSIS_CASES])
+def test_analysis_matches_reference_sql(spark, small_dir, odd_dir, which, name, sql):
+    data_dir = small_dir if which == "small" else odd_dir
+    got = getattr(jobs, name)(spark, data_dir).collect()
+    want = duck(data_dir).execute(sql).fetchall()
+    assert_same_rows(got, want)
