@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paylake.functions.schemas import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
 from paylake.operators import analysis as A
 from paylake.operators import dashboards as B
+from paylake.operators import graph as G
 from paylake.operators import marts as M
 from paylake.operators import quality as Q
 from paylake.operators import staging as S
@@ -439,3 +440,21 @@ def cumulative_bank_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.currency_week_over_week(fact_of(spark, data_dir))
+
+
+# --- graphs ----------------------------------------------------------------------------
+
+def flagged_account_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.flagged_account_components(fact_of(spark, data_dir))
+
+
+def flagged_cycle_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.flagged_cycle_accounts(fact_of(spark, data_dir))
+
+
+def flagged_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.flagged_exposure_hops(fact_of(spark, data_dir))
+
+
+def bank_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.bank_flow_rank(fact_of(spark, data_dir))
