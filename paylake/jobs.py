@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.schemas import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
 from paylake.operators import analysis as A
+from paylake.operators import approx as X
 from paylake.operators import dashboards as B
 from paylake.operators import graph as G
 from paylake.operators import marts as M
@@ -458,3 +459,17 @@ def flagged_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.bank_flow_rank(fact_of(spark, data_dir))
+
+
+# --- approximate aggregates ------------------------------------------------------------
+
+def approx_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_daily_health(fact_of(spark, data_dir))
+
+
+def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_amount_percentiles(fact_of(spark, data_dir))
+
+
+def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.heavy_senders(fact_of(spark, data_dir))
