@@ -21,11 +21,13 @@ from paylake.operators import dashboards as B
 from paylake.operators import graph as G
 from paylake.operators import marts as M
 from paylake.operators import quality as Q
+from paylake.operators import scoring as R
 from paylake.operators import staging as S
 from paylake.operators import table_tests as TT
 from paylake.plans import incremental as I
 from paylake.sources import landing as L
 from paylake.sources import sinks
+from paylake.streaming import payments as ST
 from paylake.sources.tables import ensure_utc, has_parquet_data, read_table, warehouse_for
 
 # Report time of the health report and of the operations headline: the
@@ -473,3 +475,74 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.heavy_senders(fact_of(spark, data_dir))
+
+
+# --- scores and forecasts -----------------------------------------------------------------
+
+# Payments dated before this day train the risk model; later ones are scored.
+DEFAULT_RISK_SPLIT_DATE = "2026-03-01"
+
+
+def laundering_risk_scores(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                           split_date: str = DEFAULT_RISK_SPLIT_DATE) -> DataFrame:
+    """Train on labelled payments before ``split_date`` and score the rest;
+    the model and its report (training range, AUC reached) are stored."""
+    path = warehouse_for(spark, data_dir, "risk_model", warehouse)
+    scored, _ = R.train_and_score(fact_of(spark, data_dir), split_date, path)
+    return scored
+
+
+def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.payment_anomaly_scores(fact_of(spark, data_dir))
+
+
+def bank_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.bank_volume_forecast(fact_of(spark, data_dir))
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, data_dir: str, job: str, warehouse: str | None) -> str:
+    return warehouse_for(spark, data_dir, job, warehouse)
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{data_dir.rstrip('/')}/payment_records.parquet"
+    return ST.file_stream(spark, path, raw_payments(spark, data_dir).schema)
+
+
+def stream_fact_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Maintain the fact from raw rows streamed by landing date."""
+    root = _stream_root(spark, data_dir, "stream_fact", warehouse)
+    ST.run(_raw_stream(spark, data_dir), ST.fact_refresh_handler(spark, root), root + "/checkpoint")
+    return sinks.read_fact(spark, root + "/fact_transactions")
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Hourly counts and amounts from streamed raw rows, 24 h late allowance."""
+    root = _stream_root(spark, data_dir, "stream_hourly", warehouse)
+    ST.run(_raw_stream(spark, data_dir), ST.hourly_volume_handler(spark, root), root + "/checkpoint")
+    return ST.hourly_totals(spark, root)
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The seven gating checks per landing date as raw rows stream in."""
+    root = _stream_root(spark, data_dir, "stream_quality", warehouse)
+    ST.run(_raw_stream(spark, data_dir), ST.quality_monitor_handler(spark, root), root + "/checkpoint")
+    return ST.quality_results(spark, root)
+
+
+def stream_flagged_alerts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One alert per flagged payment key, at its first landing date."""
+    root = _stream_root(spark, data_dir, "stream_alerts", warehouse)
+    ST.run(_raw_stream(spark, data_dir), ST.flagged_alerts_handler(spark, root), root + "/checkpoint")
+    return ST.alert_list(spark, root)
+
+
+def stream_landing_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Ingest landings from the manifest stream into raw, reruns replacing."""
+    deliveries, lines = landings_of(spark, data_dir)
+    root = _stream_root(spark, data_dir, "stream_landing", warehouse)
+    manifest = ST.file_stream(spark, f"{data_dir.rstrip('/')}/deliveries.parquet", deliveries.schema)
+    ST.run(manifest, ST.landing_ingest_handler(spark, root, lines), root + "/checkpoint")
+    return spark.read.parquet(root + "/raw").select(*RAW_COLUMNS, "ingestion_date")

@@ -314,3 +314,39 @@ def source_freshness(raw: DataFrame, as_of: str | _dt.datetime, column: str = "t
     return (latest.select(at.alias("as_of"), "max_loaded_at", age.alias("age_seconds"))
             .withColumn("status", status))
 
+
+
+GROUPED_RESULT_COLUMNS = ["expectation", "column_name", "element_count", "unexpected_count",
+                          "success"]
+
+
+def evaluate_checks_by(df: DataFrame, checks: list[Check], key: str) -> DataFrame:
+    """Every check per value of ``key``, as one row per (key, check).
+
+    All checks of all groups come from one grouped aggregate; the results
+    are unpivoted on the executors, so nothing passes through the driver.
+    Checks on columns the table lacks are not supported here.
+    """
+    exprs: list[Column] = []
+    for i, chk in enumerate(checks):
+        exprs += _metrics(chk, i, df.schema)
+    metrics = df.groupBy(key).agg(*exprs)
+    rows = []
+    for i, chk in enumerate(checks):
+        m = f"m{i}_"
+        elements = F.col(m + "elements").cast("long")
+        if chk.expectation == ROW_COUNT:
+            lo, hi = chk.kwargs.get("min_value"), chk.kwargs.get("max_value")
+            ok = F.lit(True)
+            if lo is not None:
+                ok = ok & (elements >= lo)
+            if hi is not None:
+                ok = ok & (elements <= hi)
+            unexpected, column = F.lit(None).cast("long"), F.lit(None).cast("string")
+        else:
+            unexpected = F.col(m + "unexpected").cast("long")
+            ok, column = unexpected == 0, F.lit(chk.column)
+        rows.append(F.struct(F.lit(chk.expectation).alias("expectation"), column.alias("column_name"),
+                             elements.alias("element_count"), unexpected.alias("unexpected_count"),
+                             ok.alias("success")))
+    return metrics.select(key, F.inline(F.array(*rows)))

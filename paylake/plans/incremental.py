@@ -222,3 +222,31 @@ def _apply_step(spark: SparkSession, fact_path: str, day: _dt.date,
     rewritten = others.select(*FACT_COLUMNS, BATCH_COLUMN).unionByName(step)
     sinks.write_fact(_materialize(rewritten), fact_path, replace="dates",
                      extra_columns=[BATCH_COLUMN])
+
+
+def append_once(spark: SparkSession, fact_path: str, rows: DataFrame,
+                lineage: list) -> None:
+    """Append fact rows tagged in ``BATCH_COLUMN`` with values of ``lineage``,
+    exactly once.
+
+    If an earlier, interrupted attempt already stored rows with those
+    lineage values, the dates involved are rewritten as their other rows
+    plus ``rows`` instead of appended to, so a replay never duplicates.
+    """
+    rows = _materialize(rows.select(*FACT_COLUMNS, BATCH_COLUMN))
+    touched = _dates(rows)
+    if not touched:
+        return
+    stored = try_read_parquet(spark, fact_path)
+    if stored is None:
+        sinks.write_fact(rows, fact_path, replace="append", extra_columns=[BATCH_COLUMN])
+        return
+    stored = stored.where(F.col("transaction_date").isin(touched))
+    mine = F.col(BATCH_COLUMN).isin(lineage)
+    if not stored.where(mine).limit(1).take(1):
+        sinks.write_fact(rows, fact_path, replace="append", extra_columns=[BATCH_COLUMN])
+        return
+    others = stored.where(F.col(BATCH_COLUMN).isNull() | ~mine)
+    rewritten = others.select(*FACT_COLUMNS, BATCH_COLUMN).unionByName(rows)
+    sinks.write_fact(_materialize(rewritten), fact_path, replace="dates",
+                     extra_columns=[BATCH_COLUMN])
