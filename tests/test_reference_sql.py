@@ -8,6 +8,7 @@ from paylake import jobs
 from paylake.operators import analysis_sql as AS
 from paylake.operators import dashboards_sql as DS
 from paylake.operators import marts_sql as MS
+from paylake.streaming import payments_sql as SS
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -75,3 +76,23 @@ def test_analysis_matches_reference_sql(spark, small_dir, odd_dir, which, name,
     got = getattr(jobs, name)(spark, data_dir).collect()
     want = duck(data_dir).execute(sql).fetchall()
     assert_same_rows(got, want)
+
+
+STREAM_CASES = [
+    ("stream_fact_refresh", SS.STREAMED_FACT_SQL),
+    ("stream_hourly_volume", SS.STREAMED_HOURLY_SQL),
+    ("stream_quality_monitor", SS.STREAMED_QUALITY_SQL),
+    ("stream_flagged_alerts", SS.STREAMED_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("name,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_matches_reference_sql(spark, warehouse, small_dir, odd_dir, which, name, sql):
+    data_dir = small_dir if which == "small" else odd_dir
+    run = getattr(jobs, name)
+    first = run(spark, data_dir, warehouse=warehouse).collect()
+    want = duck(data_dir).execute(sql).fetchall()
+    assert_same_rows(first, want)
+    again = run(spark, data_dir, warehouse=warehouse).collect()
+    assert_same_rows(again, want)
