@@ -25,6 +25,7 @@ from paylake.operators import scoring as R
 from paylake.operators import staging as S
 from paylake.operators import table_tests as TT
 from paylake.plans import incremental as I
+from paylake.plans import pipeline as P
 from paylake.sources import landing as L
 from paylake.sources import sinks
 from paylake.streaming import payments as ST
@@ -546,3 +547,15 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, warehouse: str | N
     manifest = ST.file_stream(spark, f"{data_dir.rstrip('/')}/deliveries.parquet", deliveries.schema)
     ST.run(manifest, ST.landing_ingest_handler(spark, root, lines), root + "/checkpoint")
     return spark.read.parquet(root + "/raw").select(*RAW_COLUMNS, "ingestion_date")
+
+
+# --- the daily run ----------------------------------------------------------------------------
+
+def daily_batch_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                        as_of: str = DEFAULT_REPORT_AS_OF) -> DataFrame:
+    """Land, load, validate, build and test one day; one row per step."""
+    deliveries, lines = landings_of(spark, data_dir)
+    return P.daily_batch_refresh(
+        spark, raw_payments(spark, data_dir), deliveries, lines,
+        read_table(spark, data_dir, "expectation_rules"), read_table(spark, data_dir, "declared_tests"),
+        warehouse_for(spark, data_dir, "daily_run", warehouse), as_of)
