@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.sources.tables import enable_checkpoints
+from paylake.sources.tables import materialize
 
 MAX_ROUNDS = 200
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    enable_checkpoints(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _nodes(edges: DataFrame) -> DataFrame:

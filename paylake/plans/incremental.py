@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from paylake.functions.schemas import FACT_COLUMNS
 from paylake.sources import sinks
-from paylake.sources.tables import enable_checkpoints, has_parquet_data, try_read_parquet
+from paylake.sources.tables import has_parquet_data, materialize, try_read_parquet
 
 # Lineage column stored with the fact: the landing date a row was added
 # from (NULL for rows of a full build).  Reads select the sixteen fact
@@ -68,10 +68,9 @@ def _dates(df: DataFrame) -> list[_dt.date]:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the shared folder, so a
-    partition can be rewritten from rows that were read from it."""
-    enable_checkpoints(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Rows read from partitions that are about to be rewritten are first
+    checkpointed to the shared folder."""
+    return materialize(df)
 
 
 # --- merge -----------------------------------------------------------------------
@@ -181,6 +180,8 @@ def incremental_refresh(spark: SparkSession, fact_path: str, build_rows: DataFra
     if not has_parquet_data(spark, fact_path):
         full_refresh(spark, fact_path, build_rows)
     done, mark = _progress(spark, fact_path)
+    # Parsed once: every step below reads its own date from this copy.
+    landed_rows = _materialize(landed_rows)
     dates = sorted(r[0] for r in landed_rows.select("ingestion_date").distinct().collect()
                    if r[0] is not None)
     for day in dates:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,3 +74,17 @@ def has_parquet_data(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path`` and holds at least one row."""
     df = try_read_parquet(spark, path)
     return df is not None and len(df.limit(1).take(1)) > 0
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
+
+    The rows are persisted first so the checkpoint writes them from that copy
+    instead of computing them a second time; afterwards they are read from
+    the checkpoint files, which survive the loss of any executor.
+    """
+    enable_checkpoints(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
