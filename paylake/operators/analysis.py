@@ -61,24 +61,24 @@ def high_water_mark_drops(raw: DataFrame, landed: DataFrame) -> DataFrame:
 def surrogate_key_collisions(fact: DataFrame) -> DataFrame:
     """Keys shared by rows that differ in some column.
 
-    First pass: per key, the row count and, per column, whether its least
-    and greatest value differ (min/max are plain partial aggregates, so a
-    common key costs no more than any other).  Only keys with a difference
-    go through the second pass that counts distinct rows.
+    A cheap count per key finds the keys that occur more than once; only
+    their rows go on to the wide comparison.  There, per key and column,
+    the least and greatest value are compared (plain partial aggregates, so
+    a very common key costs no more than any other), and distinct rows are
+    counted for the keys that differ.
     """
     others = [c for c in FACT_COLUMNS if c != "transaction_id"]
-    per_key = fact.groupBy("transaction_id").agg(
-        _count().alias("row_count"),
-        *[(~F.min(F.struct(c)).eqNullSafe(F.max(F.struct(c)))).alias(f"_d_{c}") for c in others])
+    repeated = (fact.groupBy("transaction_id").agg(_count().alias("row_count"))
+                .where(F.col("row_count") > 1))
+    shared = fact.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
+    per_key = shared.groupBy("transaction_id").agg(
+        *[(~F.min(F.struct(c)).eqNullSafe(F.max(F.struct(c)))).alias(f"_d_{c}") for c in others],
+        F.count_distinct(F.struct(*others)).alias("distinct_rows"))
     differing = F.filter(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in sorted(others)]),
                          lambda x: x.isNotNull())
-    colliding = (per_key.withColumn("differing_columns", differing)
-                 .where(F.size("differing_columns") > 0)
-                 .select("transaction_id", "row_count", "differing_columns"))
-    distinct_rows = (fact.join(colliding.select("transaction_id"), "transaction_id", "left_semi")
-                     .groupBy("transaction_id")
-                     .agg(F.count_distinct(F.struct(*others)).alias("distinct_rows")))
-    return (colliding.join(distinct_rows, "transaction_id")
+    return (per_key.withColumn("differing_columns", differing)
+            .where(F.size("differing_columns") > 0)
+            .join(repeated, "transaction_id")
             .select("transaction_id", "row_count", "distinct_rows", "differing_columns"))
 
 

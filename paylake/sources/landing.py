@@ -193,10 +193,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     Fields past the eleventh are dropped; an empty field is NULL; text is
     kept exactly, spaces included.
     """
-    parsed = records.withColumn("_f", F.from_csv("record_text", _STRING_SCHEMA, _CSV_OPTIONS))
+    # The fields come out of a generator, so the record is parsed once: a
+    # field reference like from_csv(...).x would be rewritten by the
+    # optimizer into its own single-field parse, once per reference.
+    fields = F.from_csv("record_text", _STRING_SCHEMA, _CSV_OPTIONS)
+    parsed = records.select(*records.columns,
+                            F.inline(F.array(fields.alias("_f"))).alias(*[f"_f_{c}" for c in RAW_COLUMNS]))
     typed, bad_col = [], F.lit(None).cast("string")
     for name in reversed(RAW_COLUMNS):
-        value, readable = _typed(F.col("_f")[name], name)
+        value, readable = _typed(F.col(f"_f_{name}"), name)
         typed.append(value.alias(name))
         bad_col = F.when(~readable, F.lit(name)).otherwise(bad_col)
     typed.reverse()
