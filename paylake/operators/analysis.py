@@ -61,25 +61,27 @@ def high_water_mark_drops(raw: DataFrame, landed: DataFrame) -> DataFrame:
 def surrogate_key_collisions(fact: DataFrame) -> DataFrame:
     """Keys shared by rows that differ in some column.
 
-    A cheap count per key finds the keys that occur more than once; only
-    their rows go on to the wide comparison.  There, per key and column,
-    the least and greatest value are compared (plain partial aggregates, so
-    a very common key costs no more than any other), and distinct rows are
-    counted for the keys that differ.
+    One grouped pass, one shuffle of the rows by key.  Per key and column,
+    the least and greatest value are compared (plain partial aggregates);
+    distinct rows are counted as the set of row fingerprints (MD5 of the
+    row as JSON, NULL fields left out, NaN kept, times to the microsecond),
+    a set no larger than the number of distinct versions of the key.
     """
     others = [c for c in FACT_COLUMNS if c != "transaction_id"]
-    repeated = (fact.groupBy("transaction_id").agg(_count().alias("row_count"))
-                .where(F.col("row_count") > 1))
-    shared = fact.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
-    per_key = shared.groupBy("transaction_id").agg(
+    fingerprint = F.md5(F.to_json(F.struct(*others),
+                                  {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
+    per_key = fact.groupBy("transaction_id").agg(
+        _count().alias("row_count"),
         *[(~F.min(F.struct(c)).eqNullSafe(F.max(F.struct(c)))).alias(f"_d_{c}") for c in others],
-        F.count_distinct(F.struct(*others)).alias("distinct_rows"))
+        F.collect_set(fingerprint).alias("_versions"))
     differing = F.filter(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in sorted(others)]),
                          lambda x: x.isNotNull())
-    return (per_key.withColumn("differing_columns", differing)
+    return (per_key.where(F.col("row_count") > 1)
+            .withColumn("differing_columns", differing)
             .where(F.size("differing_columns") > 0)
-            .join(repeated, "transaction_id")
-            .select("transaction_id", "row_count", "distinct_rows", "differing_columns"))
+            .select("transaction_id", "row_count",
+                    F.size("_versions").cast("long").alias("distinct_rows"),
+                    "differing_columns"))
 
 
 # --- settlement and accounts ---------------------------------------------------------
