@@ -12,9 +12,8 @@ given.  Reruns over the same input reuse that folder and are idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paylake.functions.schemas import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
+from paylake.functions.schemas import DAILY_COLUMNS, RAW_COLUMNS
 from paylake.operators import analysis as A
 from paylake.operators import approx as X
 from paylake.operators import dashboards as B
@@ -338,6 +337,12 @@ def csv_bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.bad_records(L.parsed_landings(deliveries, lines))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept landing, reason and column: bad records, for the delivery team."""
+    deliveries, lines = landings_of(spark, data_dir)
+    return L.quarantine_summary(deliveries, L.bad_records(L.parsed_landings(deliveries, lines)))
+
+
 
 
 # --- incremental maintenance of the fact -----------------------------------------------
@@ -546,7 +551,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, warehouse: str | N
     root = _stream_root(spark, data_dir, "stream_landing", warehouse)
     manifest = ST.file_stream(spark, f"{data_dir.rstrip('/')}/deliveries.parquet", deliveries.schema)
     ST.run(manifest, ST.landing_ingest_handler(spark, root, lines), root + "/checkpoint")
-    return spark.read.parquet(root + "/raw").select(*RAW_COLUMNS, "ingestion_date")
+    return ST.ingested_raw(spark, root).select(*RAW_COLUMNS, "ingestion_date")
 
 
 # --- the daily run ----------------------------------------------------------------------------

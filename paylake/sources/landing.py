@@ -90,9 +90,9 @@ def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str) -> DataF
             "landings without lines: " + ", ".join(str(r[0]) for r in empty))
     text = (kept_lines(deliveries, lines)
             .withColumn("object", object_name(F.col("object_path"))))
-    for codec, compression in (("gzip", "gzip"), ("none", "none")):
-        part = text.where(F.col("codec") == codec) if codec == "gzip" else \
-            text.where(F.col("codec") != "gzip")
+    gzipped = F.coalesce(F.col("codec") == "gzip", F.lit(False))
+    for wanted, compression in ((True, "gzip"), (False, "none")):
+        part = text.where(gzipped == F.lit(wanted))
         # Range partitioning keeps each object's lines in order across its
         # files; files of one object are numbered in line order.
         (part.repartitionByRange("ingestion_date", "object", "line_no")
@@ -241,3 +241,17 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return (parsed.where(F.col("reason").isNotNull())
             .select("delivery_id", "line_no", "field_count", "reason", "bad_column",
                     "record_text"))
+
+
+def quarantine_summary(deliveries: DataFrame, bad: DataFrame) -> DataFrame:
+    """Per kept landing, reason and first bad column: how many records could
+    not load, their and the first and last line where
+    one starts, so a sender can find and fix them."""
+    keep = kept_landings(deliveries).select("delivery_id", "ingestion_date", "object_path")
+    return (bad.groupBy("delivery_id", "reason", "bad_column")
+            .agg(F.count(F.lit(1)).alias("bad_records"),
+                 F.min("line_no").alias("first_line_no"),
+                 F.max("line_no").alias("last_line_no"))
+            .join(keep, "delivery_id")
+            .select("ingestion_date", "object_path", "delivery_id", "reason", "bad_column",
+                    "bad_records", "first_line_no", "last_line_no"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylake.functions import columns as C
-from paylake.functions.schemas import FACT_COLUMNS
+from paylake.functions.schemas import FACT_COLUMNS, RAW_WITH_DATE_SCHEMA
 from paylake.operators import quality as Q
 from paylake.operators import staging as S
 from paylake.plans import incremental as I
@@ -272,3 +272,19 @@ def landing_ingest_handler(spark: SparkSession, root: str,
         _batch_write(winners, state, batch_id)
 
     return handle
+
+
+def ingested_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Current raw rows of the landing stream: rows of landings still kept.
+
+    Replaced landings are withdrawn when their date is rewritten; reading
+    through the kept-landing state also hides a replaced landing whose
+    successor brought no good record (so its date got no new rows).
+    """
+    state = try_read_parquet(spark, root + "/landings")
+    raw = try_read_parquet(spark, root + "/raw")
+    if raw is None or state is None:
+        empty = T.StructType(RAW_WITH_DATE_SCHEMA.fields + [T.StructField("delivery_id", T.LongType())])
+        return spark.createDataFrame([], empty)
+    latest = L.kept_landings(state.drop("batch").withColumn("codec", F.lit(None).cast("string")))
+    return raw.join(latest.select("delivery_id"), "delivery_id", "left_semi")

@@ -197,3 +197,14 @@ def test_stream_ingest_equals_batch_load(spark, warehouse, data_dir, parsed):
     want = [tuple(g[c] for c in ref.RAW) + (g["ingestion_date"],) for g in good]
     got = jobs.stream_landing_ingest(spark, data_dir, warehouse=warehouse).collect()
     assert_same_rows(got, want)
+
+
+def test_quarantine_summary(spark, data_dir, parsed):
+    _, bad = parsed
+    kept = {k["delivery_id"]: k for k in ref.kept_landings(data_dir)}
+    groups = {}
+    for b in bad:
+        groups.setdefault((b["delivery_id"], b["reason"], b["bad_column"]), []).append(b["line_no"])
+    want = [(kept[d]["ingestion_date"], kept[d]["object_path"], d, reason, col, len(nos),
+             min(nos), max(nos)) for (d, reason, col), nos in groups.items()]
+    assert_same_rows(jobs.quarantine_summary(spark, data_dir).collect(), want)
