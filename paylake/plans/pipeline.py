@@ -130,7 +130,10 @@ def daily_batch_refresh(spark: SparkSession, previous_raw: DataFrame, deliveries
         summary = L.land_deliveries(deliveries, lines, warehouse + "/landing")
         step("land", "succeeded", summary.count())
         # load: raw = previously loaded rows plus the good records of the landings
-        parsed = L.parsed_landings(deliveries, lines)
+        # Parsed once into a staging folder; raw and quarantine both read it.
+        staged = warehouse + "/raw/parsed_incoming"
+        L.parsed_landings(deliveries, lines).write.mode("overwrite").parquet(staged)
+        parsed = spark.read.parquet(staged)
         incoming = warehouse + "/raw/transactions_incoming"
         (previous_raw.select(*RAW_COLUMNS, "ingestion_date")
          .unionByName(L.good_records(parsed))
