@@ -25,6 +25,7 @@ from paylake.operators import staging as S
 from paylake.operators import table_tests as TT
 from paylake.plans import incremental as I
 from paylake.plans import pipeline as P
+from paylake.sources import csv_files as CF
 from paylake.sources import landing as L
 from paylake.sources import sinks
 from paylake.streaming import payments as ST
@@ -564,3 +565,13 @@ def daily_batch_refresh(spark: SparkSession, data_dir: str, warehouse: str | Non
         spark, raw_payments(spark, data_dir), deliveries, lines,
         read_table(spark, data_dir, "expectation_rules"), read_table(spark, data_dir, "declared_tests"),
         warehouse_for(spark, data_dir, "daily_run", warehouse), as_of)
+
+
+def scan_all_landings(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Land the kept objects, then read the whole landing zone back as CSV
+    files through one wildcard: typed rows with their ingestion_date and
+    the reason a record cannot load (NULL when it can)."""
+    land_deliveries(spark, data_dir, warehouse)
+    lake = warehouse_for(spark, data_dir, "landing", warehouse) + "/lake"
+    return CF.scan_all_landings(spark, lake).select(
+        *RAW_COLUMNS, "ingestion_date", "field_count", "reason", "bad_column")

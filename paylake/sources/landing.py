@@ -76,9 +76,9 @@ def object_name(path: Column) -> Column:
 def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str) -> DataFrame:
     """Store each kept object's lines under ``ingestion_date=YYYY-MM-DD``.
 
-    Objects go to ``<lake>/ingestion_date=<date>/object=<file name>/`` as
-    text, in line order, gzip-compressed (``.gz`` files) when their codec
-    is gzip.  Rewriting a date replaces only the objects written again.
+    Each object becomes one file in ``<lake>/ingestion_date=<date>/object=<file
+    name>/``, its lines in order, gzip-compressed (a ``.gz`` file) when its
+    codec is gzip.  Rewriting a date replaces only the objects written again.
     Raises, writing nothing, when a kept landing has no lines.  Returns the
     summary of kept landings.
     """
@@ -93,9 +93,10 @@ def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str) -> DataF
     gzipped = F.coalesce(F.col("codec") == "gzip", F.lit(False))
     for wanted, compression in ((True, "gzip"), (False, "none")):
         part = text.where(gzipped == F.lit(wanted))
-        # Range partitioning keeps each object's lines in order across its
-        # files; files of one object are numbered in line order.
-        (part.repartitionByRange("ingestion_date", "object", "line_no")
+        # One file per object, lines in order, so the object reads back as a
+        # CSV file with its header (records may span lines, so an object
+        # cannot be split across files).  Objects are spread over tasks.
+        (part.repartition("ingestion_date", "object")
          .sortWithinPartitions("ingestion_date", "object", "line_no")
          .select("ingestion_date", "object", "line")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

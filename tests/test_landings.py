@@ -208,3 +208,17 @@ def test_quarantine_summary(spark, data_dir, parsed):
     want = [(kept[d]["ingestion_date"], kept[d]["object_path"], d, reason, col, len(nos),
              min(nos), max(nos)) for (d, reason, col), nos in groups.items()]
     assert_same_rows(jobs.quarantine_summary(spark, data_dir).collect(), want)
+
+
+def test_landed_files_read_back_as_the_load(spark, warehouse, data_dir, parsed):
+    from paylake.sources import csv_files
+
+    good, bad = parsed
+    jobs.land_deliveries(spark, data_dir, warehouse=warehouse)
+    lake = glob.glob(os.path.join(warehouse, "*", "landing", "lake"))[0]
+    rows = csv_files.scan_all_landings(spark, lake)
+    got = rows.where("reason IS NULL").select(*ref.RAW, "ingestion_date").collect()
+    want = [tuple(g[c] for c in ref.RAW) + (g["ingestion_date"],) for g in good]
+    assert_same_rows(got, want)
+    got_bad = rows.where("reason IS NOT NULL").select("reason", "bad_column", "field_count").collect()
+    assert_same_rows(got_bad, [(b["reason"], b["bad_column"], b["field_count"]) for b in bad])
