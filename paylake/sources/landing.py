@@ -10,8 +10,9 @@ span lines when a quoted field holds a line break; a line continues the
 previous record exactly when the number of quote characters before it in
 the object is odd.  That running parity is a prefix sum, computed in two
 levels so that no task ever holds a whole object: per block of lines, then
-across the (few) blocks of an object.  Single-line records, nearly all of
-them, never leave their partition; only multi-line records are grouped.
+across the (few) blocks of an object.  Lines are shuffled once, by object
+and block; single-line records, nearly all of them, are then emitted as
+they are, and only the lines of multi-line records are grouped again.
 """
 
 from __future__ import annotations
