@@ -116,3 +116,33 @@ SELECT a.currency_code, a.week_start, a.transaction_count,
 FROM w a LEFT JOIN w b ON a.currency_code = b.currency_code
      AND b.week_start = a.week_start - INTERVAL 7 DAY
 """
+
+KEPT_LANDINGS_SQL = """
+WITH kept AS (SELECT *, row_number() OVER (PARTITION BY ingestion_date, object_path
+                                           ORDER BY landed_at DESC, delivery_id DESC) AS r
+              FROM deliveries),
+sizes AS (SELECT delivery_id, count(*) AS line_count,
+                 CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS byte_count
+          FROM delivery_lines GROUP BY 1)
+SELECT k.ingestion_date, k.object_path, k.delivery_id, k.codec,
+       coalesce(s.line_count, 0) AS line_count, coalesce(s.byte_count, 0) AS byte_count
+FROM kept k LEFT JOIN sizes s USING (delivery_id) WHERE k.r = 1
+"""
+
+SEND_FORECAST_SQL = f"""{_FACT},
+d AS (SELECT from_bank AS bank_code, transaction_date, count(*) AS n,
+             coalesce(sum({_PAID}), 0.0) AS amount
+      FROM fact WHERE from_bank IS NOT NULL GROUP BY 1, 2),
+last AS (SELECT max(transaction_date) AS last_day FROM d),
+recent AS (SELECT d.*, dayofweek(transaction_date) AS dow FROM d, last
+           WHERE transaction_date >= last_day - 27),
+avg_dow AS (SELECT bank_code, dow, sum(n) / 4.0 AS c, sum(amount) / 4.0 AS a
+            FROM recent GROUP BY 1, 2),
+future AS (SELECT CAST(last_day + CAST(i AS INTEGER) AS DATE) AS forecast_date,
+                  dayofweek(CAST(last_day + CAST(i AS INTEGER) AS DATE)) AS dow
+           FROM last, range(1, 8) t(i)),
+banks AS (SELECT DISTINCT bank_code FROM d)
+SELECT b.bank_code, f.forecast_date, coalesce(a.c, 0.0) AS forecast_count,
+       coalesce(a.a, 0.0) AS forecast_amount
+FROM banks b CROSS JOIN future f LEFT JOIN avg_dow a ON a.bank_code = b.bank_code AND a.dow = f.dow
+"""

@@ -7,6 +7,7 @@ import pytest
 from paylake import jobs
 from paylake.operators import analysis_sql as AS
 from paylake.operators import dashboards_sql as DS
+from paylake.operators import graph_sql as GS
 from paylake.operators import marts_sql as MS
 from paylake.streaming import payments_sql as SS
 from tests.compare import assert_same_rows, duck
@@ -96,3 +97,21 @@ def test_stream_matches_reference_sql(spark, warehouse, small_dir, odd_dir, whic
     assert_same_rows(first, want)
     again = run(spark, data_dir, warehouse=warehouse).collect()
     assert_same_rows(again, want)
+
+
+MORE_CASES = [
+    ("land_deliveries", AS.KEPT_LANDINGS_SQL),
+    ("bank_volume_forecast", AS.SEND_FORECAST_SQL),
+    ("flagged_exposure_hops", GS.EXPOSURE_HOPS_SQL),
+    ("flagged_account_components", GS.FLAGGED_COMPONENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("name,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_jobs_match_reference_sql(spark, warehouse, small_dir, odd_dir, which, name, sql):
+    data_dir = small_dir if which == "small" else odd_dir
+    fn = getattr(jobs, name)
+    kwargs = {"warehouse": warehouse} if "warehouse" in fn.__code__.co_varnames else {}
+    got = fn(spark, data_dir, **kwargs).collect()
+    assert_same_rows(got, duck(data_dir).execute(sql).fetchall())
