@@ -1,0 +1,2 @@
+"""DataFrame operators: staging, fact, reports, dashboards, checks, tests,
+analyses, approximate aggregates, graphs and scores."""

@@ -1,0 +1 @@
+"""Input tables, CSV landings, and writers of stored tables."""

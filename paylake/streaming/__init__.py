@@ -1,0 +1 @@
+"""Structured Streaming jobs over raw payments and CSV landings."""
