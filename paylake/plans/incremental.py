@@ -191,11 +191,13 @@ def incremental_refresh(spark: SparkSession, fact_path: str, build_rows: DataFra
                                  & F.col("transaction_ts").isNotNull())
         if mark is not None:
             step = step.where(F.col("transaction_ts") > F.lit(mark))
-        step = _materialize(step.select(*FACT_COLUMNS).withColumn(BATCH_COLUMN, F.lit(day)))
-        touched = _dates(step)
-        if touched:
-            _apply_step(spark, fact_path, day, touched, step)
-        stats = step.agg(F.max("transaction_ts").alias("m"), F.count(F.lit(1)).alias("n")).first()
+        # A filter over the checkpointed landed rows: cheap to read again,
+        # so the step itself is not stored a second time.
+        step = step.select(*FACT_COLUMNS).withColumn(BATCH_COLUMN, F.lit(day))
+        stats = step.agg(F.max("transaction_ts").alias("m"), F.count(F.lit(1)).alias("n"),
+                         F.sort_array(F.collect_set("transaction_date")).alias("dates")).first()
+        if stats["dates"]:
+            _apply_step(spark, fact_path, day, list(stats["dates"]), step)
         if stats["m"] is not None and (mark is None or stats["m"] > mark):
             mark = stats["m"]
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
