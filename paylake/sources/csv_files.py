@@ -49,13 +49,13 @@ def read_csv_files(spark: SparkSession, paths: str | list[str],
     extra = [c for c in text.columns if c not in RAW_COLUMNS and c != CORRUPT]
     typed, bad_col = [], F.lit(None).cast("string")
     for name in reversed(RAW_COLUMNS):
-        value, readable = L._typed(F.col(name), name)
+        value, readable = L.typed_field(F.col(name), name)
         typed.append(value.alias(name))
         bad_col = F.when(~readable, F.lit(name)).otherwise(bad_col)
     typed.reverse()
     rendered = F.to_csv(F.struct(*RAW_COLUMNS), {"quote": '"', "escape": '"'})
     count = F.when(F.col(CORRUPT).isNull(), F.lit(len(RAW_COLUMNS)).cast("long")) \
-        .otherwise(L._field_count(F.col(CORRUPT)))
+        .otherwise(L.field_count(F.col(CORRUPT)))
     return (text.select(*extra, *typed, count.alias("field_count"), bad_col.alias("_bad"),
                         F.coalesce(F.col(CORRUPT), rendered).alias("record_text"))
             .withColumn("reason", L.reason_of(F.col("field_count"), F.col("_bad")))

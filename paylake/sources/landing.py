@@ -157,7 +157,8 @@ def assemble_records(lines: DataFrame, key: str = "delivery_id") -> DataFrame:
     return singles.unionByName(multis)
 
 
-def _field_count(text: Column) -> Column:
+def field_count(text: Column) -> Column:
+    """Number of comma-separated fields of a CSV record's text."""
     # Quoted sections (with doubled quotes inside) hold no separators.
     unquoted = F.regexp_replace(text, r'"[^"]*+(?:""[^"]*+)*+"?', "")
     return F.size(F.split(unquoted, ",", -1)).cast("long")
@@ -169,7 +170,7 @@ _CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"', "multiLine":
 _STRING_SCHEMA = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
 
 
-def _typed(field: Column, name: str) -> tuple[Column, Column]:
+def typed_field(field: Column, name: str) -> tuple[Column, Column]:
     """(typed value, readable flag) for one raw field given as text."""
     kind = RAW_TYPES[name].typeName()
     present = field.isNotNull() & (field != "")
@@ -203,11 +204,11 @@ def parse_records(records: DataFrame) -> DataFrame:
                             F.inline(F.array(fields.alias("_f"))).alias(*[f"_f_{c}" for c in RAW_COLUMNS]))
     typed, bad_col = [], F.lit(None).cast("string")
     for name in reversed(RAW_COLUMNS):
-        value, readable = _typed(F.col(f"_f_{name}"), name)
+        value, readable = typed_field(F.col(f"_f_{name}"), name)
         typed.append(value.alias(name))
         bad_col = F.when(~readable, F.lit(name)).otherwise(bad_col)
     typed.reverse()
-    count = _field_count(F.col("record_text"))
+    count = field_count(F.col("record_text"))
     return (parsed.select(*records.columns, *typed, count.alias("field_count"),
                           bad_col.alias("_bad"))
             .withColumn("reason", reason_of(F.col("field_count"), F.col("_bad")))

@@ -27,7 +27,7 @@ from paylake.operators import quality as Q
 from paylake.operators import staging as S
 from paylake.plans import incremental as I
 from paylake.sources import landing as L
-from paylake.sources.tables import try_read_parquet
+from paylake.sources.tables import materialize, try_read_parquet
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -250,7 +250,7 @@ def landing_ingest_handler(spark: SparkSession, root: str,
             .unionByName(arrivals)
         winners = L.kept_landings(contenders.withColumn("codec", F.lit(None).cast("string"))) \
             .drop("codec")
-        winners = I._materialize(winners)
+        winners = materialize(winners)
         new_ids = winners.join(arrivals.select("delivery_id"), "delivery_id", "left_semi")
         dates = [r[0] for r in arrivals.select("ingestion_date").distinct().collect()]
         parsed = L.parsed_landings(new_ids.withColumn("codec", F.lit("none")),
@@ -266,7 +266,7 @@ def landing_ingest_handler(spark: SparkSession, root: str,
                         .join(withdrawn, "delivery_id", "left_anti")
                         .join(arrivals.select("delivery_id"), "delivery_id", "left_anti"))
                 part = kept.unionByName(part.select(*kept.columns))
-            part = I._materialize(part)
+            part = materialize(part)
             (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("ingestion_date").parquet(path))
         _batch_write(winners, state, batch_id)
