@@ -150,12 +150,19 @@ def _percent_half_up(part: int, whole: int) -> float:
     return ((part * 20000 + whole) // (2 * whole)) / 100.0
 
 
-def evaluate_checks(df: DataFrame, checks: list[Check]) -> list[CheckResult]:
-    """Evaluate all checks with one aggregate over ``df``."""
+def metrics_frame(df: DataFrame, checks: list[Check]) -> DataFrame | None:
+    """The one-row aggregate holding every metric of ``checks`` (one scan),
+    or None when no check needs to read the table."""
     exprs: list[Column] = []
     for i, chk in enumerate(checks):
         exprs += _metrics(chk, i, df.schema)
-    metrics = df.agg(*exprs).first().asDict() if exprs else {}
+    return df.agg(*exprs) if exprs else None
+
+
+def evaluate_checks(df: DataFrame, checks: list[Check]) -> list[CheckResult]:
+    """Evaluate all checks with one aggregate over ``df``."""
+    frame = metrics_frame(df, checks)
+    metrics = frame.first().asDict() if frame is not None else {}
     present = set(df.columns)
     out = []
     for i, chk in enumerate(checks):
