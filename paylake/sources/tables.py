@@ -17,6 +17,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Version of the stored-table layout.  State written by a different layout
+# is never read back: a new layout starts from a clean folder.
+LAYOUT_VERSION = "layout-1"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of a data folder (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -57,7 +62,7 @@ def warehouse_for(spark: SparkSession, data_dir: str, job: str,
     input finds the tables of the previous run (jobs are idempotent), while
     different inputs never share stored state.
     """
-    root = warehouse or (shared_dir(spark) + "/paylake")
+    root = warehouse or f"{shared_dir(spark)}/paylake/{LAYOUT_VERSION}"
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{tag}/{job}"
 
