@@ -18,6 +18,11 @@ from paylake.sources.tables import materialize
 MAX_ROUNDS = 200
 
 
+class NotConverged(RuntimeError):
+    """An iteration did not reach its fixpoint within the round limit; a
+    partial result is never returned."""
+
+
 def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
@@ -52,6 +57,8 @@ def min_label_closure(edges: DataFrame, labels: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise NotConverged("label propagation")
     return labels
 
 
@@ -98,6 +105,8 @@ def _trim(edges: DataFrame) -> DataFrame:
         edges = kept
         if removed == 0:
             break
+    else:
+        raise NotConverged("trimming")
     return edges
 
 
@@ -131,12 +140,16 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             reach = grown
             if added == 0:
                 break
+        else:
+            raise NotConverged("backward reachability")
         scc = reach.join(color, "node").select("node", F.col("color").alias("scc"))
         scc = _cut(scc)
         found = scc if found is None else _cut(found.unionByName(scc))
         rest = (edges.join(scc.withColumnRenamed("node", "src"), "src", "left_anti")
                 .join(scc.withColumnRenamed("node", "dst"), "dst", "left_anti"))
         edges = _trim(rest)
+    else:
+        raise NotConverged("component removal")
     if found is None:
         return edges.sparkSession.createDataFrame([], "node string, scc string")
     sizes = found.groupBy("scc").agg(F.count(F.lit(1)).alias("_size"))
@@ -221,4 +234,6 @@ def bank_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
         rank = new
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise NotConverged("rank power iteration")
     return rank.select(F.col("node").alias("bank_code"), "rank")
