@@ -575,3 +575,8 @@ def scan_all_landings(spark: SparkSession, data_dir: str, warehouse: str | None
     lake = warehouse_for(spark, data_dir, "landing", warehouse) + "/lake"
     return CF.scan_all_landings(spark, lake).select(
         *RAW_COLUMNS, "ingestion_date", "field_count", "reason", "bad_column")
+
+
+def bank_pair_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly payments per bank pair against the pair's trailing four-week mean."""
+    return A.bank_pair_velocity(fact_of(spark, data_dir))

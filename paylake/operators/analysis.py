@@ -234,3 +234,24 @@ def currency_week_over_week(fact: DataFrame) -> DataFrame:
     return joined.select("currency_code", "week_start", "transaction_count",
                          prev_n.alias("prev_week_count"), change.alias("change_pct"))
 
+
+
+def bank_pair_velocity(fact: DataFrame, days: int = 28) -> DataFrame:
+    """Per ordered bank pair, date and hour: payments in that hour against the
+    pair's mean for the same hour over the ``days`` days before, to spot
+    bursts between two institutions.
+
+    Hours without payments count as zero in the mean.  The window runs over
+    one aggregated row per pair, hour and date, so its size is bounded by the
+    number of days, never by the number of payments.
+    """
+    hourly = (fact.where(F.col("from_bank").isNotNull() & F.col("to_bank").isNotNull())
+              .groupBy("from_bank", "to_bank", "transaction_date", "transaction_hour")
+              .agg(_count().alias("transaction_count")))
+    day_no = F.unix_date("transaction_date")
+    w = (Window.partitionBy("from_bank", "to_bank", "transaction_hour").orderBy(day_no)
+         .rangeBetween(-days, -1))
+    trailing = F.coalesce(F.sum("transaction_count").over(w), F.lit(0)) / F.lit(float(days))
+    return (hourly.withColumn("trailing_mean", trailing)
+            .withColumn("burst_ratio", F.when(F.col("trailing_mean") > 0,
+                                              F.col("transaction_count") / F.col("trailing_mean"))))

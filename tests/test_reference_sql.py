@@ -67,6 +67,7 @@ ANALYSIS_CASES = [
     ("top_banks_per_day", AS.DAILY_TOP_SENDERS_SQL),
     ("cumulative_bank_volume", AS.RUNNING_BANK_VOLUME_SQL),
     ("currency_week_over_week", AS.WEEKLY_CURRENCY_CHANGE_SQL),
+    ("bank_pair_velocity", AS.PAIR_VELOCITY_SQL),
 ]
 
 
