@@ -33,6 +33,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_stored(large: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                rows: int = 500_000) -> DataFrame:
+    """Join wide rows with stored narrow ones (ids and numbers) without moving the wide ones.
+
+    Up to ``rows`` narrow rows, counted from the stored table, are broadcast.
+    Beyond that both sides are shuffled, which gives the same result.
+    """
+    return large.join(F.broadcast(small) if small.count() <= rows else small, on, how)
+
+
 def with_row_index(df: DataFrame, keys: list[str], name: str = "row_index") -> DataFrame:
     """Stored copy of ``df`` with each row's place, from 0, in the order of ``keys``.
 
