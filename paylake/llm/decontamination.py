@@ -26,7 +26,7 @@ WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 K1, B = 1.2, 0.75
 OUTLINE_CELLS = 4_000_000
-KEPT_TOKENS = 1_000_000
+KEPT_TOKENS = 250_000
 LEAKS = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
 
 

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 PLAIN = re.compile(r"([^\W\d_]+)([^\w\s']*)")
 #: A space between two other white-space characters, or after one at the end.
 UNSAFE = re.compile(r"\s (?:\s|\Z)")
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 
 
 def _byte_letters() -> dict[int, str]:

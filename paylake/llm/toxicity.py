@@ -37,7 +37,7 @@ class Lexicon:
 
 
 def train_lexicon(docs: DataFrame, labels: DataFrame, *, rows: int = 50_000, prior: float = 50.0,
-                  certainty: float = 2.0, words: int = 20_000) -> Lexicon:
+                  certainty: float = 3.0, words: int = 20_000) -> Lexicon:
     """Learn from texts of ``docs`` whose ``doc_id`` is in ``labels`` (``toxic`` 0 or 1).
 
     At most ``rows`` labelled rows are used, picked by hash.  ``prior`` is the
