@@ -74,6 +74,12 @@ def landed_raw_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.good_records(L.parsed_landings(deliveries, lines))
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str, warehouse: str | None,
+            table: DataFrame) -> DataFrame:
+    """Replace the stored table ``name`` and return it."""
+    return sinks.write_table(table, f"{warehouse_for(spark, data_dir, 'reports', warehouse)}/{name}")
+
+
 # --- staging, fact, dimensions and reports --------------------------------------
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,33 +103,39 @@ def dim_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.dim_currency(staging_of(spark, data_dir))
 
 
-def fact_transactions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_of(spark, data_dir)
+def fact_transactions_daily(spark: SparkSession, data_dir: str,
+                            warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, data_dir, "fact_transactions_daily", warehouse, daily_of(spark, data_dir))
 
 
-def rpt_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.rpt_hourly_volume(fact_of(spark, data_dir))
+def rpt_hourly_volume(spark: SparkSession, data_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, data_dir, "rpt_hourly_volume", warehouse, M.rpt_hourly_volume(fact_of(spark, data_dir)))
 
 
-def rpt_currency_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.rpt_currency_flow(fact_of(spark, data_dir))
+def rpt_currency_flow(spark: SparkSession, data_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, data_dir, "rpt_currency_flow", warehouse, M.rpt_currency_flow(fact_of(spark, data_dir)))
 
 
-def rpt_bank_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.rpt_bank_flow_matrix(fact_of(spark, data_dir))
+def rpt_bank_flow_matrix(spark: SparkSession, data_dir: str,
+                         warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, data_dir, "rpt_bank_flow_matrix", warehouse, M.rpt_bank_flow_matrix(fact_of(spark, data_dir)))
 
 
-def rpt_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.rpt_risk_summary(fact_of(spark, data_dir))
+def rpt_risk_summary(spark: SparkSession, data_dir: str,
+                     warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, data_dir, "rpt_risk_summary", warehouse, M.rpt_risk_summary(fact_of(spark, data_dir)))
 
 
-def rpt_daily_health(spark: SparkSession, data_dir: str,
-                     as_of: str = DEFAULT_REPORT_AS_OF) -> DataFrame:
-    return health_of(spark, data_dir, as_of)
+def rpt_daily_health(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_REPORT_AS_OF,
+                     warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, data_dir, "rpt_daily_health", warehouse, health_of(spark, data_dir, as_of))
 
 
-def rpt_bank_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.rpt_bank_daily_volume(daily_of(spark, data_dir))
+def rpt_bank_daily_volume(spark: SparkSession, data_dir: str,
+                          warehouse: str | None = None) -> DataFrame:
+    return _stored(spark, data_dir, "rpt_bank_daily_volume", warehouse, M.rpt_bank_daily_volume(daily_of(spark, data_dir)))
 
 
 # --- dashboards ---------------------------------------------------------------------
@@ -332,10 +344,11 @@ def load_raw_from_landings(spark: SparkSession, data_dir: str,
                     root + "/raw/transactions_quarantine").select(*RAW_COLUMNS, "ingestion_date")
 
 
-def csv_bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_bad_record_quarantine(spark: SparkSession, data_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
     """Every record of the kept landings that cannot load, and why."""
     deliveries, lines = landings_of(spark, data_dir)
-    return L.bad_records(L.parsed_landings(deliveries, lines))
+    return _stored(spark, data_dir, "csv_bad_record_quarantine", warehouse, L.bad_records(L.parsed_landings(deliveries, lines)))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,8 +403,9 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str,
     """Apply the kept landings to the stored fact one landing date at a
     time, admitting only rows later than the high-water mark."""
     path = warehouse_for(spark, data_dir, "fact_incremental", warehouse) + "/fact_transactions"
-    return I.incremental_refresh(spark, path, fact_of(spark, data_dir),
-                                 landed_fact_of(spark, data_dir))
+    landed = L.with_object_path(landed_fact_of(spark, data_dir, ("ingestion_date", "delivery_id")),
+                                landings_of(spark, data_dir)[0])
+    return I.incremental_refresh(spark, path, fact_of(spark, data_dir), landed)
 
 
 def fact_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -416,7 +430,7 @@ def landing_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_water_mark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, lines = landings_of(spark, data_dir)
     landed = L.good_records(L.parsed_landings(deliveries, lines), ("delivery_id",))
-    return A.high_water_mark_drops(raw_payments(spark, data_dir), landed)
+    return A.high_water_mark_drops(raw_payments(spark, data_dir), landed, L.kept_landings(deliveries))
 
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,12 +43,13 @@ def landing_lag_profile(raw: DataFrame) -> DataFrame:
             .agg(_count().alias("row_count")))
 
 
-def high_water_mark_drops(raw: DataFrame, landed: DataFrame) -> DataFrame:
+def high_water_mark_drops(raw: DataFrame, landed: DataFrame, kept: DataFrame) -> DataFrame:
     """Per kept landing: good records admitted, dropped as late or tied, and
-    without a timestamp, against the raw table's latest event."""
+    without a timestamp, against the raw table's latest event.  A landing
+    without good records has zeros."""
     mark = F.broadcast(raw.agg(F.max("timestamp").alias("_m")))
     ts = F.col("timestamp")
-    return (landed.crossJoin(mark)
+    counts = (landed.crossJoin(mark)
             .groupBy("delivery_id", "ingestion_date")
             .agg(_count().alias("good_records"),
                  F.count_if(ts.isNull()).alias("null_ts"),
@@ -56,6 +57,8 @@ def high_water_mark_drops(raw: DataFrame, landed: DataFrame) -> DataFrame:
                  F.count_if(ts == F.col("_m")).alias("tied"),
                  F.count_if(ts.isNotNull() & (F.col("_m").isNull() | (ts > F.col("_m"))))
                  .alias("admitted")))
+    return (kept.select("delivery_id", "ingestion_date")
+            .join(counts, ["delivery_id", "ingestion_date"], "left").na.fill(0))
 
 
 def surrogate_key_collisions(fact: DataFrame) -> DataFrame:

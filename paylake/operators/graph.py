@@ -15,14 +15,6 @@ from pyspark.sql import functions as F
 
 from paylake.sources.tables import materialize
 
-MAX_ROUNDS = 200
-
-
-class NotConverged(RuntimeError):
-    """An iteration did not reach its fixpoint within the round limit; a
-    partial result is never returned."""
-
-
 def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
@@ -43,7 +35,7 @@ def min_label_closure(edges: DataFrame, labels: DataFrame) -> DataFrame:
     shortens the number of rounds on long paths.
     """
     labels = _cut(labels)
-    for _ in range(MAX_ROUNDS):
+    while True:
         incoming = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                     .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_in")))
         step = (labels.join(incoming, "node", "left")
@@ -57,8 +49,6 @@ def min_label_closure(edges: DataFrame, labels: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise NotConverged("label propagation")
     return labels
 
 
@@ -93,7 +83,7 @@ def _trim(edges: DataFrame) -> DataFrame:
     """Drop edges touching nodes without an in- or out-edge until none are
     left: such nodes lie on no cycle."""
     edges = _cut(edges)
-    for _ in range(MAX_ROUNDS):
+    while True:
         has_in = edges.select(F.col("dst").alias("node")).distinct()
         has_out = edges.select(F.col("src").alias("node")).distinct()
         live = has_in.join(has_out, "node")
@@ -105,8 +95,6 @@ def _trim(edges: DataFrame) -> DataFrame:
         edges = kept
         if removed == 0:
             break
-    else:
-        raise NotConverged("trimming")
     return edges
 
 
@@ -121,7 +109,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _trim(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     found = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         if not edges.limit(1).take(1):
             break
         nodes = _nodes(edges)
@@ -132,7 +120,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
                 .where(F.col("_cs") == F.col("_cd")).select("src", "dst"))
         same = _cut(same)
         reach = _cut(color.where(F.col("node") == F.col("color")).select("node"))
-        for _ in range(MAX_ROUNDS):
+        while True:
             back = (same.join(reach.withColumnRenamed("node", "dst"), "dst", "left_semi")
                     .select(F.col("src").alias("node")))
             grown = _cut(reach.union(back).distinct())
@@ -140,16 +128,12 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             reach = grown
             if added == 0:
                 break
-        else:
-            raise NotConverged("backward reachability")
         scc = reach.join(color, "node").select("node", F.col("color").alias("scc"))
         scc = _cut(scc)
         found = scc if found is None else _cut(found.unionByName(scc))
         rest = (edges.join(scc.withColumnRenamed("node", "src"), "src", "left_anti")
                 .join(scc.withColumnRenamed("node", "dst"), "dst", "left_anti"))
         edges = _trim(rest)
-    else:
-        raise NotConverged("component removal")
     if found is None:
         return edges.sparkSession.createDataFrame([], "node string, scc string")
     sizes = found.groupBy("scc").agg(F.count(F.lit(1)).alias("_size"))
@@ -200,8 +184,7 @@ def flagged_exposure_hops(fact: DataFrame, max_hops: int = 2) -> DataFrame:
 
 # --- bank rank -----------------------------------------------------------------------
 
-def bank_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                   max_rounds: int = 500) -> DataFrame:
+def bank_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Stationary rank of the bank-to-bank payment graph (PageRank).
 
     Edge weights are payment counts; banks with no outgoing payment spread
@@ -219,7 +202,7 @@ def bank_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
         return fact.sparkSession.createDataFrame([], "bank_code string, rank double")
     senders = out.select(F.col("src").alias("node"))
     rank = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
+    while True:
         dangling = (rank.join(senders, "node", "left_anti")
                     .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d")))
         flow = (edges.join(rank.withColumnRenamed("node", "src"), "src")
@@ -234,6 +217,4 @@ def bank_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
         rank = new
         if delta is not None and delta < tolerance:
             break
-    else:
-        raise NotConverged("rank power iteration")
     return rank.select(F.col("node").alias("bank_code"), "rank")

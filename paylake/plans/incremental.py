@@ -10,8 +10,8 @@ Three ways to apply new rows:
 
 * ``admit_after_mark`` / ``incremental_refresh``: add rows strictly later
   than the latest stored event (the high-water mark).  Late and tied rows
-  are dropped.  Progress is logged per landing date, so a rerun skips
-  finished dates and a stopped run resumes without duplicates.
+  are dropped.  Progress is logged per landing, so a rerun skips finished
+  landings and a stopped run resumes without duplicates.
 * ``merge_upsert``: replace rows whose key matches an incoming row and add
   the others; nothing is deleted.
 * ``full_refresh``: rebuild every date from all input rows.
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,15 +29,15 @@ from paylake.functions.schemas import FACT_COLUMNS
 from paylake.sources import sinks
 from paylake.sources.tables import has_parquet_data, materialize, try_read_parquet
 
-# Lineage column stored with the fact: the landing date a row was added
-# from (NULL for rows of a full build).  Reads select the sixteen fact
+# Lineage column stored with the fact: the landing or stream batch a row was
+# added from (NULL for rows of a full build).  Reads select the sixteen fact
 # columns and never show it.
-BATCH_COLUMN = "_landing_date"
+BATCH_COLUMN = "_landing"
 
 PROGRESS_SCHEMA = T.StructType([
+    T.StructField("landing", T.StringType()),
     T.StructField("ingestion_date", T.DateType()),
-    T.StructField("mark_after", T.TimestampType()),
-    T.StructField("rows_added", T.LongType()),
+    T.StructField("latest_event", T.TimestampType()),
     T.StructField("finished_at", T.TimestampType()),
 ])
 
@@ -143,7 +143,7 @@ def _progress_path(fact_path: str) -> str:
 def full_refresh(spark: SparkSession, fact_path: str, fact_rows: DataFrame) -> None:
     """Replace every date of the stored fact with ``fact_rows`` and restart
     the progress log at the new mark."""
-    sinks.write_fact(fact_rows.withColumn(BATCH_COLUMN, F.lit(None).cast("date")),
+    sinks.write_fact(fact_rows.withColumn(BATCH_COLUMN, F.lit(None).cast("string")),
                      fact_path, replace="all", extra_columns=[BATCH_COLUMN])
     _restart_progress(spark, fact_path)
 
@@ -151,82 +151,66 @@ def full_refresh(spark: SparkSession, fact_path: str, fact_rows: DataFrame) -> N
 def _restart_progress(spark: SparkSession, fact_path: str) -> None:
     mark = high_water_mark(spark.read.parquet(fact_path)).first()["_mark"]
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(None, mark, 0, now)], PROGRESS_SCHEMA)
+    (spark.createDataFrame([(None, None, mark, now)], PROGRESS_SCHEMA)
      .coalesce(1).write.mode("overwrite").parquet(_progress_path(fact_path)))
 
 
-def _progress(spark: SparkSession, fact_path: str) -> tuple[set, _dt.datetime | None]:
+def _progress(spark: SparkSession, fact_path: str) -> DataFrame:
     log = try_read_parquet(spark, _progress_path(fact_path))
     if log is None:
         _restart_progress(spark, fact_path)
         log = spark.read.parquet(_progress_path(fact_path))
-    rows = log.collect()
-    done = {r["ingestion_date"] for r in rows if r["ingestion_date"] is not None}
-    marks = [r["mark_after"] for r in rows if r["mark_after"] is not None]
-    return done, (max(marks) if marks else None)
+    return log
+
+
+def earlier_events(latest: DataFrame) -> DataFrame:
+    """Per landing date, the latest event of all earlier dates (``_before``).
+
+    ``latest`` has ``ingestion_date`` and ``latest_event``, any number of rows
+    a date; a NULL date comes before all others.
+    """
+    earlier = Window.orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (latest.groupBy("ingestion_date").agg(F.max("latest_event").alias("latest_event"))
+            .select("ingestion_date", F.max("latest_event").over(earlier).alias("_before")))
 
 
 def incremental_refresh(spark: SparkSession, fact_path: str, build_rows: DataFrame,
                         landed_rows: DataFrame) -> DataFrame:
-    """Keep the stored fact current from landed rows, one landing date at a time.
+    """Keep the stored fact current from landed rows.
 
     ``build_rows`` are fact rows for a first (full) build, used only when the
     stored fact is absent or empty.  ``landed_rows`` are fact rows with an
-    ``ingestion_date``.  For each landing date not yet applied, ascending,
-    rows strictly later than the mark are appended; only their dates gain
-    files.  Each finished date is logged with the new mark, so reruns change
-    nothing and a stopped run resumes where it stopped.
+    ``ingestion_date`` and, where a date's landings may arrive apart, an
+    ``object_path``.  Rows are admitted when strictly later than every event of
+    earlier landing dates and of the full build.  Landings already applied are
+    skipped, so one that arrives later on the same date still adds its rows,
+    and a stopped run resumes without repeating any.
     """
     if not has_parquet_data(spark, fact_path):
         full_refresh(spark, fact_path, build_rows)
-    done, mark = _progress(spark, fact_path)
-    # Parsed once: every step below reads its own date from this copy.
-    landed_rows = _materialize(landed_rows)
-    dates = sorted(r[0] for r in landed_rows.select("ingestion_date").distinct().collect()
-                   if r[0] is not None)
-    for day in dates:
-        if day in done:
-            continue
-        step = landed_rows.where((F.col("ingestion_date") == day)
-                                 & F.col("transaction_ts").isNotNull())
-        if mark is not None:
-            step = step.where(F.col("transaction_ts") > F.lit(mark))
-        # A filter over the checkpointed landed rows: cheap to read again,
-        # so the step itself is not stored a second time.
-        step = step.select(*FACT_COLUMNS).withColumn(BATCH_COLUMN, F.lit(day))
-        stats = step.agg(F.max("transaction_ts").alias("m"), F.count(F.lit(1)).alias("n"),
-                         F.sort_array(F.collect_set("transaction_date")).alias("dates")).first()
-        if stats["dates"]:
-            _apply_step(spark, fact_path, day, list(stats["dates"]), step)
-        if stats["m"] is not None and (mark is None or stats["m"] > mark):
-            mark = stats["m"]
+    log = _progress(spark, fact_path)
+    parts = ["ingestion_date", *(c for c in ("object_path",) if c in landed_rows.columns)]
+    # Parsed once: the steps below read this copy.
+    landed = _materialize(landed_rows.where(F.col("ingestion_date").isNotNull())
+                          .withColumn(BATCH_COLUMN, F.concat_ws("/", *parts)))
+    landings = landed.groupBy(F.col(BATCH_COLUMN).alias("landing"), "ingestion_date").agg(
+        F.max("transaction_ts").alias("latest_event"))
+    fresh = landings.join(log.select("landing"), "landing", "left_anti").collect()
+    if fresh:
+        names = [row["landing"] for row in fresh]
+        limits = earlier_events(log.select("ingestion_date", "latest_event").unionByName(
+            landings.select("ingestion_date", "latest_event")))
+        admitted = (landed.where(F.col(BATCH_COLUMN).isin(names))
+                    .join(F.broadcast(limits), "ingestion_date")  # one row a landing date
+                    .where(F.col("_before").isNull() & F.col("transaction_ts").isNotNull()
+                           | (F.col("transaction_ts") > F.col("_before"))))
+        append_once(spark, fact_path, admitted, names)
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        (spark.createDataFrame([(day, mark, stats["n"], now)], PROGRESS_SCHEMA)
+        (spark.createDataFrame([(*row, now) for row in fresh], PROGRESS_SCHEMA)
          .coalesce(1).write.mode("append").parquet(_progress_path(fact_path)))
     return sinks.read_fact(spark, fact_path)
 
 
-def _apply_step(spark: SparkSession, fact_path: str, day: _dt.date,
-                touched: list[_dt.date], step: DataFrame) -> None:
-    """Add one step's rows to the stored fact.
-
-    Normally an append to the step's dates.  If a stopped earlier attempt of
-    the same step left some of its rows behind (found by reading only the
-    step's dates, with a pushed filter on the lineage column), those dates
-    are rewritten as their other rows plus the step's rows instead, so no row
-    is added twice.  Every rewritten date holds at least one step row, so
-    dynamic partition overwrite replaces each of them.
-    """
-    stored = spark.read.parquet(fact_path).where(F.col("transaction_date").isin(touched))
-    if not stored.where(F.col(BATCH_COLUMN) == F.lit(day)).limit(1).take(1):
-        sinks.write_fact(step, fact_path, replace="append", extra_columns=[BATCH_COLUMN])
-        return
-    others = stored.where(F.col(BATCH_COLUMN).isNull() | (F.col(BATCH_COLUMN) != F.lit(day)))
-    rewritten = others.select(*FACT_COLUMNS, BATCH_COLUMN).unionByName(step)
-    sinks.write_fact(_materialize(rewritten), fact_path, replace="dates",
-                     extra_columns=[BATCH_COLUMN])
-
-
 def append_once(spark: SparkSession, fact_path: str, rows: DataFrame,
                 lineage: list) -> None:
     """Append fact rows tagged in ``BATCH_COLUMN`` with values of ``lineage``,

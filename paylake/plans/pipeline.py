@@ -4,16 +4,16 @@ One Spark application chains the steps and records a row per step.  Order
 and failure rules:
 
 * landing and loading always run; the raw table is replaced before
-  validation, from a fully written staging copy, so a failed write leaves
-  the previous raw table in place;
+  validation, and a failed write leaves the previous one in place;
 * the validation report is saved before a failure is acted on;
 * a failed validation skips the build and the tests, leaving every built
   table as it was;
 * the build keeps the fact current incrementally and replaces the
   dimensions and report tables; failed tests undo nothing.
 
-A run log in the warehouse records each day's steps.  A day already
-finished is not run again (its recorded steps are returned), and a run
+A run log in the warehouse records each day's steps.  A day that passed
+validation and finished is not run again (its recorded steps are returned).
+A day that failed is, so a corrected object leads to a build.  A run
 refuses to start while another run of the same warehouse is in progress.
 """
 
@@ -70,8 +70,9 @@ def _log(spark: SparkSession, path: str, rows: list[tuple]) -> None:
 def _finished_steps(log: DataFrame | None, day: _dt.date) -> list[tuple] | None:
     if log is None:
         return None
-    done = log.where((F.col("run_day") == F.lit(day)) & (F.col("event") == "finished")) \
-        .select("run_id").limit(1).collect()
+    passed = log.where((F.col("step") == "validate") & (F.col("status") == "succeeded")).select("run_id")
+    done = (log.where((F.col("run_day") == F.lit(day)) & (F.col("event") == "finished"))
+            .join(passed, "run_id", "left_semi").select("run_id").limit(1).collect())
     if not done:
         return None
     steps = (log.where((F.col("run_id") == done[0][0]) & (F.col("event") == "step"))
@@ -134,17 +135,12 @@ def daily_batch_refresh(spark: SparkSession, previous_raw: DataFrame, deliveries
         staged = warehouse + "/raw/parsed_incoming"
         L.parsed_landings(deliveries, lines).write.mode("overwrite").parquet(staged)
         parsed = spark.read.parquet(staged)
-        incoming = warehouse + "/raw/transactions_incoming"
-        (previous_raw.select(*RAW_COLUMNS, "ingestion_date")
-         .unionByName(L.good_records(parsed))
-         .write.mode("overwrite").parquet(incoming))
-        raw = sinks.write_table(spark.read.parquet(incoming), warehouse + "/raw/transactions")
+        raw = sinks.write_table(previous_raw.select(*RAW_COLUMNS, "ingestion_date")
+                                .unionByName(L.good_records(parsed)), warehouse + "/raw/transactions")
         sinks.write_table(L.bad_records(parsed), warehouse + "/raw/transactions_quarantine")
         step("load", "succeeded", raw.count())
         # validate (the report is saved before failing)
-        gate = [c for _, c in Q.checks_from_rules(rules.where(F.col("suite_name") == "raw_gate"))] \
-            or Q.GATE_CHECKS
-        results = Q.validate(raw, gate, "raw.transactions", warehouse + "/validation_reports",
+        results = Q.validate(raw, Q.GATE_CHECKS, "raw.transactions", warehouse + "/validation_reports",
                              raise_on_failure=False)
         failed = results.where(~F.col("success")).limit(1).collect()
         step("validate", "failed" if failed else "succeeded", None)
@@ -155,7 +151,9 @@ def daily_batch_refresh(spark: SparkSession, previous_raw: DataFrame, deliveries
             staging = S.stg_transactions(raw, ("ingestion_date",))
             fact_rows = S.fact_rows(staging, ("ingestion_date",))
             fact_path = warehouse + "/marts/fact_transactions"
-            fact = I.incremental_refresh(spark, fact_path, fact_rows.drop("ingestion_date"), fact_rows)
+            landed = L.with_object_path(S.fact_from_raw(
+                L.good_records(parsed, ("delivery_id",)), ("ingestion_date", "delivery_id")), deliveries)
+            fact = I.incremental_refresh(spark, fact_path, fact_rows.drop("ingestion_date"), landed)
             stored = {name: sinks.write_table(df, f"{warehouse}/marts/{name}")
                       for name, df in build_models(staging, fact, as_of).items()}
             stored["stg_transactions"] = staging.drop("ingestion_date")

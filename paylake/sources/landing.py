@@ -239,6 +239,12 @@ def good_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select(*RAW_COLUMNS, "ingestion_date", *keep))
 
 
+def with_object_path(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``rows`` with the path of their landed object in place of ``delivery_id``."""
+    paths = kept_landings(deliveries).select("delivery_id", "object_path")
+    return rows.join(paths, "delivery_id").drop("delivery_id")
+
+
 def bad_records(parsed: DataFrame) -> DataFrame:
     """Records that cannot load, with where they are and why."""
     return (parsed.where(F.col("reason").isNotNull())

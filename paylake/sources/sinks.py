@@ -8,19 +8,40 @@ overwrite, set on the write itself so the session setting is left alone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from paylake.functions.schemas import FACT_CLUSTER_COLUMNS, FACT_COLUMNS
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    _publish(df.write, df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
 
 
+def _publish(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
+    """Write a complete new version, then move it to ``path``.
+
+    A write that fails leaves the table as it was.  Replaced versions stay in
+    ``<path>_versions`` until an operator removes them.
+    """
+    context = spark.sparkContext
+    version = f"{path.rstrip('/')}_versions/{uuid.uuid4().hex}"
+    writer.parquet(version)
+    place, new, old = (context._jvm.org.apache.hadoop.fs.Path(p)
+                       for p in (path, version, version + "-replaced"))
+    files = place.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(place) and not files.rename(place, old):
+        raise OSError(f"cannot move the previous table at {path}")
+    if not files.rename(new, place):
+        files.rename(old, place)
+        raise OSError(f"cannot move the new table to {path}")
+    spark.catalog.refreshByPath(path)
+
+
 def _clustered(df: DataFrame, date_col: str, cluster: Iterable[str]) -> DataFrame:
     # REBALANCE hashes rows by date and lets adaptive execution split a large
     # date into several files, so a busy day never becomes one huge task.
@@ -41,7 +62,7 @@ def write_fact(df: DataFrame, path: str, replace: str = "all",
     writer = _clustered(df.select(*cols), "transaction_date", FACT_CLUSTER_COLUMNS).write
     writer = writer.partitionBy("transaction_date")
     if replace == "all":
-        writer.mode("overwrite").parquet(path)
+        _publish(writer, df.sparkSession, path)
     elif replace == "dates":
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     elif replace == "append":

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Version of the stored-table layout.  State written by a different layout
 # is never read back: a new layout starts from a clean folder.
-LAYOUT_VERSION = "layout-1"
+LAYOUT_VERSION = "layout-2"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

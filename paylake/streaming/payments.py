@@ -14,7 +14,6 @@ result does not depend on how files were grouped into batches.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,13 +28,6 @@ from paylake.plans import incremental as I
 from paylake.sources import landing as L
 from paylake.sources.tables import materialize, try_read_parquet
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("max_ts", T.TimestampType()),
-    T.StructField("finished_at", T.TimestampType()),
-])
-
-
 def file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table location read as a stream of files.
 
@@ -65,42 +57,23 @@ def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint
 
 # --- shared per-batch state -------------------------------------------------------------
 
-def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-
-
-def prior_max(spark: SparkSession, progress_path: str, batch_id: int):
-    """Latest event time of all batches before ``batch_id`` (None at first)."""
-    log = try_read_parquet(spark, progress_path)
-    if log is None:
-        return None
-    return log.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-
-
-def _latest(*values):
-    present = [v for v in values if v is not None]
-    return max(present) if present else None
-
-
-def record_batch(spark: SparkSession, progress_path: str, batch_id: int, max_ts) -> None:
-    """Log a finished batch and its latest event time (idempotent per batch)."""
-    (spark.createDataFrame([(batch_id, max_ts, _now())], PROGRESS_SCHEMA)
-     .withColumn("batch", F.lit(batch_id))
-     .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(progress_path))
+def date_thresholds(spark: SparkSession, rows: DataFrame, ts: str, progress: str,
+                    batch_id: int) -> DataFrame:
+    """Per landing date of a batch: the latest event time of all earlier landing
+    dates, in this batch and in those before it.
 
+    Rows of one landing date are never measured against each other, however
+    many batches they arrive in.
+    """
+    latest = _latest_events(rows, ts)
+    log = try_read_parquet(spark, progress)
+    if log is not None:
+        latest = latest.unionByName(log.where(F.col("batch") < batch_id).drop("batch"))
+    return I.earlier_events(latest)
 
-def date_thresholds(rows: DataFrame, ts: str, before) -> DataFrame:
-    """Per landing date of a batch: the latest event time of everything
-    that came before it (earlier batches, then earlier dates of this batch).
 
-    One row per date; ``_before`` is NULL only for the very first date.
-    """
-    per_date = rows.groupBy("ingestion_date").agg(F.max(ts).alias("_dmax"))
-    earlier = Window.orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.max("_dmax").over(earlier)
-    base = F.lit(before).cast("timestamp") if before is not None else F.lit(None).cast("timestamp")
-    return per_date.select("ingestion_date", "_dmax", F.greatest(base, prev).alias("_before"))
+def _latest_events(rows: DataFrame, ts: str) -> DataFrame:
+    return rows.groupBy("ingestion_date").agg(F.max(ts).alias("latest_event"))
 
 
 def _batch_write(df: DataFrame, path: str, batch_id: int) -> None:
@@ -124,15 +97,12 @@ def fact_refresh_handler(spark: SparkSession, root: str) -> Callable[[DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = S.fact_from_raw(batch, ("ingestion_date",))
-        before = prior_max(spark, progress, batch_id)
-        limits = F.broadcast(date_thresholds(rows, "transaction_ts", before))
+        limits = F.broadcast(date_thresholds(spark, rows, "transaction_ts", progress, batch_id))
         admitted = (rows.join(limits, "ingestion_date")
                     .where(F.col("_before").isNull() | (F.col("transaction_ts") > F.col("_before")))
-                    .select(*FACT_COLUMNS, F.col("ingestion_date").alias(I.BATCH_COLUMN)))
-        dates = [r[0] for r in rows.select("ingestion_date").distinct().collect()]
-        I.append_once(spark, fact_path, admitted, dates)
-        latest = rows.agg(F.max("transaction_ts")).first()[0]
-        record_batch(spark, progress, batch_id, _latest(latest, before))
+                    .select(*FACT_COLUMNS, F.lit(f"batch {batch_id}").alias(I.BATCH_COLUMN)))
+        I.append_once(spark, fact_path, admitted, [f"batch {batch_id}"])
+        _batch_write(_latest_events(rows, "transaction_ts"), progress, batch_id)
 
     return handle
 
@@ -150,8 +120,7 @@ def hourly_volume_handler(spark: SparkSession, root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("timestamp").isNotNull())
-        before = prior_max(spark, progress, batch_id)
-        limits = F.broadcast(date_thresholds(rows, "timestamp", before))
+        limits = F.broadcast(date_thresholds(spark, rows, "timestamp", progress, batch_id))
         counted = (rows.join(limits, "ingestion_date")
                    .where(F.col("_before").isNull()
                           | (F.col("timestamp") >= F.col("_before") - F.expr(f"INTERVAL {allowance}"))))
@@ -160,8 +129,7 @@ def hourly_volume_handler(spark: SparkSession, root: str,
                   .agg(F.count(F.lit(1)).alias("transaction_count"),
                        C.sum_skip_nan("amount_paid").alias("total_amount")))
         _batch_write(hourly, increments, batch_id)
-        latest = rows.agg(F.max("timestamp")).first()[0]
-        record_batch(spark, progress, batch_id, _latest(latest, before))
+        _batch_write(_latest_events(rows, "timestamp"), progress, batch_id)
 
     return handle
 
@@ -190,9 +158,13 @@ def quality_monitor_handler(spark: SparkSession, root: str) -> Callable[[DataFra
 
 
 def quality_results(spark: SparkSession, root: str) -> DataFrame:
-    return _read_batches(spark, root + "/results",
-                         "ingestion_date date, expectation string, column_name string, "
-                         "element_count bigint, unexpected_count bigint, success boolean")
+    """One row per landing date and check, whatever number of batches the date came in."""
+    parts = _read_batches(spark, root + "/results",
+                          "ingestion_date date, expectation string, column_name string, "
+                          "element_count bigint, unexpected_count bigint, success boolean")
+    return parts.groupBy("ingestion_date", "expectation", "column_name").agg(
+        F.sum("element_count").alias("element_count"),
+        F.sum("unexpected_count").alias("unexpected_count"), F.bool_and("success").alias("success"))
 
 
 # --- alerts on flagged payments -----------------------------------------------------------

@@ -66,7 +66,7 @@ def test_stop_mid_step_then_resume(spark, warehouse):
     landed = S.fact_from_raw(_raw(spark, LANDED), ("ingestion_date",))
     # an interrupted attempt stored part of the 2024-05-04 step but not its progress
     partial = (landed.where(F.col("from_account") == "A4").select(*FACT_COLUMNS)
-               .withColumn(I.BATCH_COLUMN, F.lit(dt.date(2024, 5, 4))))
+               .withColumn(I.BATCH_COLUMN, F.lit("2024-05-04")))
     sinks.write_fact(partial, path, replace="append", extra_columns=[I.BATCH_COLUMN])
     fact = I.incremental_refresh(spark, path, base, landed)
     assert sorted(r.from_account for r in fact.collect()) == ["A1", "A2", "A3", "A4", "A6"]
