@@ -202,6 +202,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, threshold: float = 0.6, ove
                     [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(
                         (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()))],
                     ["doc_id", "item_id", "score", "first_word", "last_word"])
+            shared.value.tokens.clear()  # the worker keeps broadcast values after the task
 
         return docs.select("doc_id", "text").mapInArrow(search, LEAKS)
 
