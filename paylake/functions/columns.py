@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Any Unicode white space (tabs, line breaks, no-break and other spaces) at
 # either end of a value.  Java's \p{IsWhite_Space} is the Unicode property.
-_EDGE_SPACE = r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+$"
+EDGE_SPACE = r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+$"
 
 NULL_MARKER = "<null>"
 
@@ -26,7 +26,7 @@ def col_(c: str | Column) -> Column:
 
 def trim_unicode(c: str | Column) -> Column:
     """Remove white space of any kind at both ends; inner spaces stay."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    return F.regexp_replace(col_(c), EDGE_SPACE, "")
 
 
 def normalize_format(c: str | Column) -> Column:

@@ -20,15 +20,18 @@ from paylake.operators import dashboards as B
 from paylake.operators import graph as G
 from paylake.operators import marts as M
 from paylake.operators import quality as Q
+from paylake.operators import rates as U
 from paylake.operators import scoring as R
 from paylake.operators import staging as S
 from paylake.operators import table_tests as TT
 from paylake.plans import incremental as I
 from paylake.plans import pipeline as P
+from paylake.plans import repair as RP
+from paylake.sources import catalog as CT
 from paylake.sources import csv_files as CF
 from paylake.sources import landing as L
 from paylake.sources import sinks
-from paylake.sources.tables import ensure_utc, has_parquet_data, read_table, warehouse_for
+from paylake.sources.tables import ensure_utc, read_table, warehouse_for
 from paylake.streaming import payments as ST
 
 # Report time of the health report and of the operations headline: the
@@ -239,6 +242,12 @@ def source_freshness(spark: SparkSession, data_dir: str,
     return Q.source_freshness(raw_payments(spark, data_dir), as_of)
 
 
+def gate_failure_repair(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Raw rows that break a gating check, set aside so the fact can be built from the rest."""
+    return RP.repair_failed_gate(raw_payments(spark, data_dir),
+                                 warehouse_for(spark, data_dir, "gate_repair", warehouse))
+
+
 # --- post-build tests ----------------------------------------------------------------
 
 def test_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,6 +319,16 @@ def model_test_suite(spark: SparkSession, data_dir: str, warehouse: str | None =
     return TT.model_test_suite(spark, tests, models)
 
 
+def publish_named_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                         namespace: str = "payments") -> DataFrame:
+    """Publish the raw table and every built model by name; list what is there."""
+    raw = raw_payments(spark, data_dir)
+    models = build_models(S.stg_transactions(raw))
+    del models["stg_transactions"]  # a view on the raw table
+    return CT.publish_tables(spark, namespace, warehouse_for(spark, data_dir, "named", warehouse),
+                             {"transactions": raw} | models)
+
+
 # --- landings --------------------------------------------------------------------------
 
 def land_deliveries(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -378,21 +397,15 @@ def incremental_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.admit_after_mark(landed_fact_of(spark, data_dir, ()), fact_of(spark, data_dir))
 
 
-def _built_fact(spark: SparkSession, data_dir: str, job: str, warehouse: str | None) -> str:
-    """Path of a job's stored fact, built from the raw payments when absent."""
-    path = warehouse_for(spark, data_dir, job, warehouse) + "/fact_transactions"
-    if not has_parquet_data(spark, path):
-        sinks.write_fact(fact_of(spark, data_dir), path, replace="all")
-    return path
-
-
 def fact_merge_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge every landed payment into the stored fact by transaction_id.
+    """Build the fact from the raw payments, then merge every landed payment
+    into it by transaction_id.
 
     Among landed rows sharing a key, the later landing wins, then the later
     line.  Only dates with changed or inserted rows are rewritten.
     """
-    path = _built_fact(spark, data_dir, "fact_merge", warehouse)
+    path = warehouse_for(spark, data_dir, "fact_merge", warehouse) + "/fact_transactions"
+    sinks.write_fact(fact_of(spark, data_dir), path, replace="all")
     delta = landed_fact_of(spark, data_dir, ("landed_at", "line_no"))
     I.merge_upsert(spark, path, delta, ["landed_at", "line_no"])
     return sinks.read_fact(spark, path)
@@ -466,6 +479,39 @@ def currency_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.currency_week_over_week(fact_of(spark, data_dir))
 
 
+def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's daily figures split into on-time, late and repeated records."""
+    return A.settlement_reconciliation(raw_payments(spark, data_dir))
+
+
+# --- US dollars ------------------------------------------------------------------------
+
+def rated_fact_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with the dollar rates of both currencies on their date."""
+    return U.with_rates(fact_of(spark, data_dir), read_table(spark, data_dir, "currency_rates"))
+
+
+def fact_usd_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The stored fact with both amounts also in US dollars.  Currency texts
+    without a rate are stored beside it, with their numbers of payments."""
+    root = warehouse_for(spark, data_dir, "fact_usd", warehouse)
+    rated = rated_fact_of(spark, data_dir)
+    sinks.write_table(U.unrated_currencies(rated), root + "/unrated_currencies")
+    sinks.write_fact(U.fact_in_usd(rated), root + "/fact_transactions", replace="all",
+                     extra_columns=U.USD_COLUMNS)
+    return sinks.read_fact(spark, root + "/fact_transactions", U.USD_COLUMNS)
+
+
+def exchange_rate_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-currency payments credited more than 2% off the listed rate."""
+    return U.exchange_rate_breaks(rated_fact_of(spark, data_dir))
+
+
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that send on nearly all they receive within three days."""
+    return U.pass_through_accounts(U.fact_in_usd(rated_fact_of(spark, data_dir)))
+
+
 # --- graphs ----------------------------------------------------------------------------
 
 def flagged_account_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from paylake.functions import columns as C
 from paylake.functions.schemas import FACT_COLUMNS, RAW_COLUMNS
+from paylake.operators.skew import join_per_key
+from paylake.sources.tables import materialize
 
 
 def _count() -> Column:
@@ -89,6 +91,27 @@ def surrogate_key_collisions(fact: DataFrame) -> DataFrame:
 
 # --- settlement and accounts ---------------------------------------------------------
 
+def settlement_reconciliation(raw: DataFrame) -> DataFrame:
+    """Per date, sending bank and currency: records that arrived on time (at
+    most a day after the payment), late ones, and repeats of the same record.
+
+    Copies are combined first, so a record that landed many times is one row.
+    """
+    records = (raw.where(F.col("timestamp").isNotNull()).groupBy(*RAW_COLUMNS)
+               .agg(_count().alias("_copies"), F.min("ingestion_date").alias("_first")))
+    day = C.utc_date("timestamp")
+    on_time = F.coalesce(F.col("_first") <= F.date_add(day, 1), F.lit(False))
+    paid = C.finite_or_null("amount_paid")
+    money = lambda amount: F.coalesce(F.sum(amount), F.lit(0.0))
+    return (records.groupBy(day.alias("transaction_date"), F.col("from_bank").alias("bank_code"),
+                            F.col("payment_currency").alias("currency_code"))
+            .agg(F.count_if(on_time).alias("on_time_count"), F.count_if(~on_time).alias("late_count"),
+                 F.sum(F.col("_copies") - 1).alias("repeated_count"),
+                 money(F.when(on_time, paid)).alias("on_time_amount"),
+                 money(F.when(~on_time, paid)).alias("late_amount"),
+                 money((F.col("_copies") - 1) * paid).alias("repeated_amount")))
+
+
 def bank_net_position(fact: DataFrame) -> DataFrame:
     """Per date, bank and currency: money sent, received and the net."""
     keys = ["transaction_date", "bank_code", "currency_code"]
@@ -146,33 +169,31 @@ def kth_smallest(values: DataFrame, key: str, value: str, q: float, rank: Column
                  accuracy: int = 10000) -> DataFrame:
     """Exact k-th smallest ``value`` per ``key``; returns ``key, n, kth``.
 
-    ``rank`` is k as an expression over the group size ``n`` and must lie
-    within one position of ``q * n``.  Skew-safe selection: one aggregate
-    pass finds, per key, a bracket of values sure to hold the k-th: the
-    whole [min, max] range for keys with fewer than ``accuracy`` values, and
-    approximate quantiles at q -/+ 3 / accuracy for larger ones (their rank
-    error is at most n / accuracy).  A second pass counts the values below
-    the bracket and the distinct values inside it, and only those are
-    ranked.  A key's full list of values is never gathered in one place, so
-    a key holding a third of all rows costs no more memory than any other.
+    ``rank`` is k as an expression over the group size ``n``, near ``q * n``.
+    Approximate quantiles at q -/+ 3 / ``accuracy`` cut each key's values in
+    three.  Counting the parts shows which one holds the k-th value, nearly
+    always the narrow middle one, and only that part is ranked.  Equal values
+    of a key are combined first, and busy keys are spread over tasks.
     """
     d = 3.0 / accuracy
-    stats = (values.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
-                  F.percentile_approx(value, [max(0.0, q - d), min(1.0, q + d)], accuracy)
-                  .alias("_p")))
-    small = F.col("n") < accuracy
-    brackets = stats.select(
-        key, "n", rank.cast("long").alias("_k"),
-        F.when(small, F.col("_min")).otherwise(F.col("_p")[0]).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.col("_p")[1]).alias("_hi"))
-    tagged = values.join(brackets.select(key, "_lo", "_hi"), key)
-    below = tagged.groupBy(key).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    inside = (tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return (inside.join(below, key).join(brackets.select(key, "n", "_k"), key)
-            .withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
+    cuts = (values.groupBy(key)
+            .agg(_count().alias("n"),
+                 F.percentile_approx(value, [max(0.0, q - d), min(1.0, q + d)], accuracy).alias("_p"))
+            .select(key, "n", F.col("_p")[0].alias("_lo"), F.col("_p")[1].alias("_hi")))
+    combined = values.groupBy(key, value).agg(_count().alias("_c"))
+    parted = join_per_key(combined, cuts, key, "n").select(
+        key, "n", value, "_c",
+        F.when(F.col(value) < F.col("_lo"), 0).when(F.col(value) <= F.col("_hi"), 1).otherwise(2)
+        .alias("_part"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = (parted.groupBy(key, "n", "_part").agg(F.sum("_c").alias("_size"))
+              .withColumn("_below", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+              .withColumn("_k", rank.cast("long"))
+              .where((F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_size")))
+              .select(key, "n", "_k", "_below", F.col("_part").alias("_wanted")))
+    inside = join_per_key(parted.drop("n"), wanted, key, "n").where(F.col("_part") == F.col("_wanted"))
+    upto = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (inside.withColumn("_upto", F.col("_below") + F.sum("_c").over(upto))
             .where(F.col("_upto") >= F.col("_k"))
             .groupBy(key, "n").agg(F.min(value).alias("kth")))
 
@@ -181,10 +202,10 @@ def payment_amount_outliers(fact: DataFrame, min_rows: int = 5, factor: float =
     """Payments at least ``factor`` times their sending account's median
     amount, for accounts with at least ``min_rows`` payments."""
     rows = fact.where(F.col("from_account").isNotNull() & C.is_number("amount_paid"))
-    med = kth_smallest(rows.select("from_account", "amount_paid"), "from_account",
-                       "amount_paid", 0.5, F.ceil(F.col("n") / 2))
+    med = materialize(kth_smallest(rows.select("from_account", "amount_paid"), "from_account",
+                                   "amount_paid", 0.5, F.ceil(F.col("n") / 2)))
     med = med.where((F.col("n") >= min_rows) & (F.col("kth") > 0))
-    return (rows.join(med, "from_account")
+    return (join_per_key(rows, med, "from_account", "n")
             .where(F.col("amount_paid") >= F.col("kth") * factor)
             .select("transaction_id", "transaction_ts", "from_account", "amount_paid",
                     F.col("kth").alias("account_median"),
@@ -244,7 +265,8 @@ def bank_pair_velocity(fact: DataFrame, days: int = 28) -> DataFrame:
     pair's mean for the same hour over the ``days`` days before, to spot
     bursts between two institutions.
 
-    Hours without payments count as zero in the mean.  The window runs over
+    Hours without payments count as zero in the mean.  In the first weeks of
+    the data, the mean is over the days there are.  The window runs over
     one aggregated row per pair, hour and date, so its size is bounded by the
     number of days, never by the number of payments.
     """
@@ -254,7 +276,9 @@ def bank_pair_velocity(fact: DataFrame, days: int = 28) -> DataFrame:
     day_no = F.unix_date("transaction_date")
     w = (Window.partitionBy("from_bank", "to_bank", "transaction_hour").orderBy(day_no)
          .rangeBetween(-days, -1))
-    trailing = F.coalesce(F.sum("transaction_count").over(w), F.lit(0)) / F.lit(float(days))
-    return (hourly.withColumn("trailing_mean", trailing)
+    first = F.broadcast(hourly.agg(F.min(day_no).alias("_first")))
+    history = F.greatest(F.lit(1), F.least(F.lit(days), day_no - F.col("_first")))
+    trailing = F.coalesce(F.sum("transaction_count").over(w), F.lit(0)) / history
+    return (hourly.crossJoin(first).withColumn("trailing_mean", trailing).drop("_first")
             .withColumn("burst_ratio", F.when(F.col("trailing_mean") > 0,
                                               F.col("transaction_count") / F.col("trailing_mean"))))

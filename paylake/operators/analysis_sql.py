@@ -149,12 +149,13 @@ FROM banks b CROSS JOIN future f LEFT JOIN avg_dow a ON a.bank_code = b.bank_cod
 
 PAIR_VELOCITY_SQL = f"""{_FACT},
 h AS (SELECT from_bank, to_bank, transaction_date, transaction_hour, count(*) AS transaction_count
-      FROM fact WHERE from_bank IS NOT NULL AND to_bank IS NOT NULL GROUP BY 1, 2, 3, 4)
+      FROM fact WHERE from_bank IS NOT NULL AND to_bank IS NOT NULL GROUP BY 1, 2, 3, 4),
+d AS (SELECT min(transaction_date) AS first_day FROM h)
 SELECT a.from_bank, a.to_bank, a.transaction_date, a.transaction_hour, a.transaction_count,
-       coalesce(sum(b.transaction_count), 0) / 28.0 AS trailing_mean,
+       coalesce(sum(b.transaction_count), 0) / greatest(1, least(28, a.transaction_date - any_value(first_day))) AS trailing_mean,
        CASE WHEN coalesce(sum(b.transaction_count), 0) > 0
-            THEN a.transaction_count / (sum(b.transaction_count) / 28.0) END AS burst_ratio
-FROM h a LEFT JOIN h b
+            THEN a.transaction_count / (sum(b.transaction_count) / greatest(1, least(28, a.transaction_date - any_value(first_day)))) END AS burst_ratio
+FROM h a CROSS JOIN d LEFT JOIN h b
   ON a.from_bank = b.from_bank AND a.to_bank = b.to_bank AND a.transaction_hour = b.transaction_hour
  AND b.transaction_date BETWEEN a.transaction_date - 28 AND a.transaction_date - 1
 GROUP BY a.from_bank, a.to_bank, a.transaction_date, a.transaction_hour, a.transaction_count

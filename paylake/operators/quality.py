@@ -91,24 +91,13 @@ def _in_set(c: Column, dtype: T.DataType, values: list[Any]) -> Column:
     return c.cast("string").isin([str(v) for v in values])
 
 
-def _metrics(check: Check, i: int, schema: T.StructType) -> list[Column]:
-    """Aggregate expressions for one check, named ``m{i}_<metric>``."""
-    names = {f.name: f.dataType for f in schema.fields}
-    rows = F.count(F.lit(1))
-    n = f"m{i}_"
-    if check.expectation == ROW_COUNT:
-        return [rows.alias(n + "elements")]
-    if check.expectation == EXISTS or check.column not in names:
-        return []
-    c, dtype = F.col(check.column), names[check.column]
-    kw = check.kwargs
+def breaks(check: Check, schema: T.StructType) -> Column:
+    """Whether a row breaks a check of one column (NULL counts as not)."""
+    c, dtype, kw = F.col(check.column), schema[check.column].dataType, check.kwargs
     if check.expectation == NOT_NULL:
-        return [rows.alias(n + "elements"), F.count_if(c.isNull()).alias(n + "unexpected")]
+        return c.isNull()
     if check.expectation == POSITIVE:
-        finite = C.finite_or_null(c) if _floating(dtype) else c
-        return [rows.alias(n + "elements"), F.count_if(c < 0).alias(n + "unexpected"),
-                F.min(finite).cast("double").alias(n + "min"),
-                F.max(finite).cast("double").alias(n + "max")]
+        return c < 0
     if check.expectation == BETWEEN:
         lo, hi = kw.get("min_value"), kw.get("max_value")
         outside = F.lit(False)
@@ -118,20 +107,31 @@ def _metrics(check: Check, i: int, schema: T.StructType) -> list[Column]:
             outside = outside | (c > F.lit(hi))
         if _floating(dtype) and (lo is not None or hi is not None):
             outside = outside | F.isnan(c)
-        return [rows.alias(n + "elements"),
-                F.count_if(c.isNotNull() & outside).alias(n + "unexpected")]
+        return c.isNotNull() & outside
     if check.expectation == IN_SET:
-        member = _in_set(c, dtype, list(kw.get("value_set") or []))
-        return [F.count(c).alias(n + "elements"),
-                F.count_if(c.isNotNull() & ~member).alias(n + "unexpected")]
+        return c.isNotNull() & ~_in_set(c, dtype, list(kw.get("value_set") or []))
     if check.expectation == REGEX:
-        pattern = strict_end_anchor(kw.get("regex", ""))
-        text = c.cast("string")
-        return [F.count(c).alias(n + "elements"),
-                F.count_if(c.isNotNull() & ~text.rlike(pattern)).alias(n + "unexpected")]
+        return c.isNotNull() & ~c.cast("string").rlike(strict_end_anchor(kw.get("regex", "")))
     raise ValueError(f"unsupported expectation {check.expectation!r}")
 
 
+def _metrics(check: Check, i: int, schema: T.StructType) -> list[Column]:
+    """Aggregate expressions for one check, named ``m{i}_<metric>``."""
+    rows, n = F.count(F.lit(1)), f"m{i}_"
+    if check.expectation == ROW_COUNT:
+        return [rows.alias(n + "elements")]
+    if check.expectation == EXISTS or check.column not in schema.names:
+        return []
+    c = F.col(check.column)
+    elements = F.count(c) if check.expectation in (IN_SET, REGEX) else rows
+    found = [elements.alias(n + "elements"), F.count_if(breaks(check, schema)).alias(n + "unexpected")]
+    if check.expectation == POSITIVE:
+        finite = C.finite_or_null(c) if _floating(schema[check.column].dataType) else c
+        found += [F.min(finite).cast("double").alias(n + "min"),
+                  F.max(finite).cast("double").alias(n + "max")]
+    return found
+
+
 @dataclass
 class CheckResult:
     expectation: str
@@ -313,13 +313,13 @@ def source_freshness(raw: DataFrame, as_of: str | _dt.datetime, column: str = "t
     """
     at = F.lit(as_of).cast("timestamp")
     latest = raw.agg(F.max(column).alias("max_loaded_at"))
-    age = F.floor((F.unix_micros(at) - F.unix_micros(F.col("max_loaded_at"))) / 1_000_000).cast("long")
-    status = (F.when(F.col("age_seconds").isNull(), "error")
-              .when(F.col("age_seconds") > error_after, "error")
-              .when(F.col("age_seconds") > warn_after, "warn")
+    age = F.unix_micros(at) - F.unix_micros(F.col("max_loaded_at"))
+    status = (F.when(age.isNull() | (age > error_after * 1_000_000), "error")
+              .when(age > warn_after * 1_000_000, "warn")
               .otherwise("pass"))
-    return (latest.select(at.alias("as_of"), "max_loaded_at", age.alias("age_seconds"))
-            .withColumn("status", status))
+    return latest.select(at.alias("as_of"), "max_loaded_at",
+                         F.floor(age / 1_000_000).cast("long").alias("age_seconds"),
+                         status.alias("status"))
 
 
 

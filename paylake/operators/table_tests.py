@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import re
 from functools import reduce
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,19 +64,19 @@ def test_relationships(relations: list[tuple[str, DataFrame, str, DataFrame, str
     return reduce(DataFrame.unionByName, parts)
 
 
-_IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
-
-
 def expression_false(df: DataFrame, expression: str) -> Column:
-    """True where ``expression`` is false.  NULL passes; a NaN in any
-    floating column the expression names compares false, as in IEEE."""
-    words = set(_IDENT.findall(expression))
-    nan_cols = [f.name for f in df.schema.fields
-                if f.name in words and isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    false = F.coalesce(~F.expr(expression), F.lit(False))
-    for c in nan_cols:
-        false = false | F.coalesce(F.isnan(F.col(c)), F.lit(False))
-    return false
+    """True where ``expression`` is false; NULL passes.
+
+    A comparison with a NaN is false, as in IEEE.  Spark takes NaN as the
+    greatest number, so where a column is tested for being greater than
+    something, its NaN is read as the least number instead.
+    """
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            least = f"nanvl({f.name}, double('-infinity'))"
+            expression = re.sub(rf"(?i)(?<![\w.]){re.escape(f.name)}(?=\s*>)", least, expression)
+            expression = re.sub(rf"(?i)(<=?\s*){re.escape(f.name)}(?![\w.(])", rf"\g<1>{least}", expression)
+    return F.coalesce(~F.expr(expression), F.lit(False))
 
 
 def test_expression(df: DataFrame, expression: str) -> DataFrame:
@@ -96,47 +96,39 @@ SUITE_SCHEMA = T.StructType([
 ])
 
 
-def _failure_count(test: Any, kwargs: dict, models: dict[str, DataFrame]) -> DataFrame | None:
-    """A one-row DataFrame with the failure count of one test, or None when
-    the test cannot run (unknown model or column)."""
-    model = models.get(test["model_name"])
-    if model is None:
+def _failing_rows(test: Row, kwargs: dict, model: DataFrame) -> Column | None:
+    """The number of failing rows of a row-by-row test, as an aggregate of the
+    model, or None when a named column does not exist."""
+    if test["test_type"] == "not_null":
+        column = test["column_name"]
+        return F.count_if(F.col(column).isNull()) if column in model.columns else None
+    if not kwargs.get("expression"):
         return None
-    cols = set(model.columns)
-    kind, column = test["test_type"], test["column_name"]
-    if kind == "not_null":
-        if column not in cols:
-            return None
-        return model.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-    if kind == "unique":
-        if column not in cols:
-            return None
-        return test_unique(model, column).agg(F.count(F.lit(1)).alias("failures"))
-    if kind == "unique_combination":
-        combo = kwargs.get("combination_of_columns") or []
-        if not combo or any(c not in cols for c in combo):
-            return None
-        return test_unique_combination(model, combo).agg(F.count(F.lit(1)).alias("failures"))
-    if kind == "relationships":
-        parent = models.get(kwargs.get("to"))
-        fld = kwargs.get("field")
-        if column not in cols or parent is None or fld not in parent.columns:
-            return None
-        keys = parent.select(F.col(fld).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        return (model.where(F.col(column).isNotNull())
-                .join(keys, F.col(column) == F.col("_k"), "left_anti")
-                .agg(F.count(F.lit(1)).alias("failures")))
-    if kind == "expression":
-        expression = kwargs.get("expression")
-        if not expression:
-            return None
-        try:
-            cond = expression_false(model, expression)
-            model.select(cond).schema
-        except Exception:
-            return None
-        return model.agg(F.count_if(cond).alias("failures"))
-    return None
+    try:
+        failing = expression_false(model, kwargs["expression"])
+        model.select(failing).schema
+    except (AnalysisException, ParseException):
+        return None
+    return F.count_if(failing)
+
+
+def _failing_groups(test: Row, kwargs: dict, models: dict[str, DataFrame]) -> DataFrame | None:
+    """One row with the failure count of a test that needs a grouping or a
+    second model, or None when a named model or column does not exist."""
+    rows = F.count(F.lit(1)).alias("failures")
+    model, column = models[test["model_name"]], test["column_name"]
+    if test["test_type"] == "unique":
+        return test_unique(model, column).agg(rows) if column in model.columns else None
+    if test["test_type"] == "unique_combination":
+        combination = kwargs.get("combination_of_columns") or []
+        known = combination and set(combination) <= set(model.columns)
+        return test_unique_combination(model, combination).agg(rows) if known else None
+    parent, field = models.get(kwargs.get("to")), kwargs.get("field")
+    if (test["test_type"] != "relationships" or column not in model.columns or parent is None
+            or field not in parent.columns):
+        return None
+    return orphans(model, column, parent, field).agg(
+        F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures"))
 
 
 def model_test_suite(spark: SparkSession, tests: DataFrame,
@@ -149,20 +141,29 @@ def model_test_suite(spark: SparkSession, tests: DataFrame,
     counts are computed together in one job.
     """
     declared = tests.orderBy("test_id").collect()
-    parts, meta = [], []
+    by_row: dict[str, list[Column]] = {}  # all row-by-row tests of a model share one scan
+    parts = []
     for t in declared:
-        kwargs = json.loads(t["kwargs"]) if t["kwargs"] else {}
-        counted = _failure_count(t, kwargs, models)
-        meta.append(t)
-        if counted is not None:
-            parts.append(counted.select(F.lit(t["test_id"]).cast("long").alias("test_id"),
-                                        F.col("failures").cast("long")))
+        if t["model_name"] not in models:
+            continue
+        kwargs, name = json.loads(t["kwargs"]) if t["kwargs"] else {}, t["model_name"]
+        test_id = F.lit(t["test_id"]).cast("long").alias("test_id")
+        if t["test_type"] in ("not_null", "expression"):
+            failures = _failing_rows(t, kwargs, models[name])
+            if failures is not None:
+                by_row.setdefault(name, []).append(F.struct(test_id, failures.alias("failures")))
+        else:
+            failures = _failing_groups(t, kwargs, models)
+            if failures is not None:
+                parts.append(failures.select(test_id, "failures"))
+    parts += [models[name].agg(F.array(*counts).alias("_all")).select(F.inline("_all"))
+              for name, counts in by_row.items()]
     counts = {}
     if parts:
         counts = {r["test_id"]: r["failures"]
                   for r in reduce(DataFrame.unionByName, parts).collect()}
     rows = []
-    for t in meta:
+    for t in declared:
         f = counts.get(t["test_id"])
         status = "error" if f is None else ("pass" if f == 0 else "fail")
         rows.append((t["test_id"], t["model_name"], t["test_type"], t["column_name"], f, status))

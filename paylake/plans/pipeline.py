@@ -13,13 +13,15 @@ and failure rules:
 
 A run log in the warehouse records each day's steps.  A day that passed
 validation and finished is not run again (its recorded steps are returned).
-A day that failed is, so a corrected object leads to a build.  A run
-refuses to start while another run of the same warehouse is in progress.
+A day that failed is, so a corrected object leads to a build.  A lock
+file lets only one run of a warehouse proceed; others refuse to start.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,6 @@ LOG_SCHEMA = T.StructType([
     T.StructField("rows_out", T.LongType()),
 ])
 
-# A run that started this long ago without finishing is taken as dead.
-STALE_RUN = _dt.timedelta(hours=6)
-
 
 class RunInProgress(RuntimeError):
     """Another daily run of the same warehouse has not finished."""
@@ -80,15 +79,19 @@ def _finished_steps(log: DataFrame | None, day: _dt.date) -> list[tuple] | None:
     return [tuple(r) for r in steps]
 
 
-def _check_no_other_run(log: DataFrame | None) -> None:
-    if log is None:
-        return
-    started = log.where(F.col("event") == "started").select("run_id", "at")
-    ended = log.where(F.col("event").isin("finished", "aborted")).select("run_id")
-    open_runs = started.join(ended, "run_id", "left_anti") \
-        .where(F.col("at") > F.lit(_now() - STALE_RUN)).limit(1).collect()
-    if open_runs:
-        raise RunInProgress(f"run {open_runs[0]['run_id']} has not finished")
+@contextmanager
+def _only_run(spark: SparkSession, path: str) -> Iterator[None]:
+    """Hold the lock file at ``path``, which only one run can create."""
+    context = spark.sparkContext
+    lock = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = lock.getFileSystem(context._jsc.hadoopConfiguration())
+    if not files.createNewFile(lock):
+        raise RunInProgress(f"{path} exists: another run is in progress, or one was killed. "
+                            "Delete that file once no run is active.")
+    try:
+        yield
+    finally:
+        files.delete(lock, False)
 
 
 def build_models(staging: DataFrame, fact: DataFrame, as_of) -> dict[str, DataFrame]:
@@ -111,13 +114,18 @@ def daily_batch_refresh(spark: SparkSession, previous_raw: DataFrame, deliveries
                         lines: DataFrame, rules: DataFrame, tests: DataFrame,
                         warehouse: str, as_of=None) -> DataFrame:
     """Run one day end to end and return one row per step."""
+    with _only_run(spark, warehouse + "/run.lock"):
+        return _run_day(spark, previous_raw, deliveries, lines, tests, warehouse, as_of)
+
+
+def _run_day(spark: SparkSession, previous_raw: DataFrame, deliveries: DataFrame, lines: DataFrame,
+             tests: DataFrame, warehouse: str, as_of) -> DataFrame:
     log_path = warehouse + "/run_log"
     log = try_read_parquet(spark, log_path)
     day = L.kept_landings(deliveries).agg(F.max("ingestion_date")).first()[0]
     recorded = _finished_steps(log, day)
     if recorded is not None:
         return spark.createDataFrame(recorded, STEP_SCHEMA)
-    _check_no_other_run(log)
     run_id = f"{day}-{_now():%Y%m%dT%H%M%S%f}"
     _log(spark, log_path, [(day, run_id, "started", _now(), None, None, None)])
     steps: list[tuple] = []

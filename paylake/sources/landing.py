@@ -69,16 +69,11 @@ def landing_summary(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce("byte_count", F.lit(0)).cast("long").alias("byte_count")))
 
 
-def object_name(path: Column) -> Column:
-    """File name part of an object path."""
-    return F.regexp_extract(path, r"([^/]+)$", 1)
-
-
 def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str) -> DataFrame:
     """Store each kept object's lines under ``ingestion_date=YYYY-MM-DD``.
 
-    Each object becomes one file in ``<lake>/ingestion_date=<date>/object=<file
-    name>/``, its lines in order, gzip-compressed (a ``.gz`` file) when its
+    Each object becomes one file in ``<lake>/ingestion_date=<date>/object=<object
+    path>/``, its lines in order, gzip-compressed (a ``.gz`` file) when its
     codec is gzip.  Rewriting a date replaces only the objects written again.
     Raises, writing nothing, when a kept landing has no lines.  Returns the
     summary of kept landings.
@@ -90,7 +85,7 @@ def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str) -> DataF
         raise EmptyLandingError(
             "landings without lines: " + ", ".join(str(r[0]) for r in empty))
     text = (kept_lines(deliveries, lines)
-            .withColumn("object", object_name(F.col("object_path"))))
+            .withColumn("object", F.col("object_path")))
     gzipped = F.coalesce(F.col("codec") == "gzip", F.lit(False))
     for wanted, compression in ((True, "gzip"), (False, "none")):
         part = text.where(gzipped == F.lit(wanted))

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["payment_records", "deliveries", "delivery_lines", "expectation_rules", "declared_tests"]
+TABLES = ["payment_records", "deliveries", "delivery_lines", "expectation_rules", "declared_tests",
+          "currency_rates"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import math
 import os
+from urllib.parse import quote
 
 import pytest
 
@@ -91,7 +92,7 @@ def test_landing_stores_objects(spark, warehouse, data_dir):
         assert row.line_count == len(texts)
         assert row.byte_count == sum(len(t.encode()) + 1 for t in texts)
         folder = os.path.join(lake, f"ingestion_date={k['ingestion_date']}",
-                              f"object={os.path.basename(k['object_path'])}")
+                              "object=" + quote(k["object_path"], safe=""))
         files = sorted(f for f in glob.glob(os.path.join(folder, "part-*")))
         assert files
         stored = []

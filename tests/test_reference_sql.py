@@ -9,6 +9,7 @@ from paylake.operators import analysis_sql as AS
 from paylake.operators import dashboards_sql as DS
 from paylake.operators import graph_sql as GS
 from paylake.operators import marts_sql as MS
+from paylake.operators import rates_sql as US
 from paylake.streaming import payments_sql as SS
 from tests.compare import assert_same_rows, duck
 
@@ -43,6 +44,7 @@ CASES = [
     ("settlement_breakdown", DS.SETTLEMENT_BREAKDOWN_SQL, False),
     ("table_preview", DS.DAILY_PREVIEW_SQL, True),
     ("format_mix_by_bank", DS.FORMAT_MIX_SQL, False),
+    ("fact_usd_build", US.USD_FACT_SQL, False),
 ]
 
 
@@ -68,6 +70,9 @@ ANALYSIS_CASES = [
     ("cumulative_bank_volume", AS.RUNNING_BANK_VOLUME_SQL),
     ("currency_week_over_week", AS.WEEKLY_CURRENCY_CHANGE_SQL),
     ("bank_pair_velocity", AS.PAIR_VELOCITY_SQL),
+    ("settlement_reconciliation", US.SETTLEMENT_SQL),
+    ("exchange_rate_breaks", US.RATE_BREAKS_SQL),
+    ("pass_through_accounts", US.PASS_THROUGH_SQL),
 ]
 
 
