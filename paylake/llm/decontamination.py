@@ -5,7 +5,8 @@ every document is a query.  An item's scores are divided by what it would
 score against itself, so 1 means that the passage has all of it.  Passages
 whose words cannot add up to the threshold are passed over at once.  For the
 others, block-max WAND skips blocks of items that cannot reach it.  A hit
-counts when the passage also overlaps both the item's question and its answer.
+counts when the passage also overlaps both the item's question and its answer,
+or holds nearly all of the item's words in order.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 K1, B = 1.2, 0.75
 OUTLINE_CELLS = 4_000_000
 KEPT_TOKENS = 250_000
+#: Share of an item's words that may be missing or changed when its answer is not found.
+WHOLE_EDITS = 0.15
+#: Words such as "the answer is" that may stand between a question and its answer.
+ANSWER_GAP = 5
 LEAKS = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
 
 
@@ -39,6 +44,33 @@ def runs(words: list[str], length: int = 5) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))} if words else set()
 
 
+def closest(part: list[str], words: list[str]) -> tuple[int, list[int]]:
+    """Fewest word edits that turn some stretch of ``words`` into ``part``, and where such stretches end.
+
+    Columns of the edit table are kept as bits of two integers (Myers 1999),
+    so the time hardly depends on the length of ``part``.
+    """
+    places: dict[str, int] = {}
+    for at, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << at
+    full, last = (1 << len(part)) - 1, 1 << len(part) >> 1
+    more, less, edits = full, 0, len(part)
+    least, ends = edits, [0]
+    for end, word in enumerate(words, 1):
+        equal = places.get(word, 0)
+        down = equal | less
+        across = ((equal & more) + more ^ more) | equal
+        up, drop = less | full & ~(across | more), more & across
+        edits += bool(up & last) - bool(drop & last)
+        up, drop = up << 1 & full, drop << 1 & full
+        more, less = drop | full & ~(down | up), up & down
+        if edits < least:
+            least, ends = edits, []
+        if edits == least:
+            ends.append(end)
+    return least, ends
+
+
 class _TokenTerms(dict):
     """The term of each token between white space; -1 if it isn't exactly one word."""
 
@@ -72,7 +104,8 @@ class ItemIndex:
         for _, text, words in found:
             sentences = [s for s in SENTENCE_END.split(text.strip()) if words_of(s)]
             answer = words_of(sentences[-1])
-            self.parts.append((runs(words[:-len(answer)] or words), runs(answer)))
+            self.parts.append((words[:-len(answer)] or words, answer))
+        self.words = [words for _, _, words in found]
         spread = Counter(word for _, _, words in found for word in set(words))
         mean = sum(len(words) for _, _, words in found) / max(1, len(found))
         self.terms = {word: at for at, word in enumerate(spread)}
@@ -156,6 +189,30 @@ class ItemIndex:
         starts = starts[(sums[:-1] + sums[1:]).max(axis=1)[:len(starts)] >= threshold - 1e-4]
         return starts, np.minimum(starts + 2 * half, len(terms))
 
+    def _holds(self, item: int, words: list[str], held: dict[int, set[tuple[str, ...]]],
+               overlap: float) -> bool:
+        """Whether a passage, with its runs by length, has an item's question and answer.
+
+        One changed word breaks every run of a short answer, so an answer also
+        counts by its words right after the question.  Without the answer, the
+        item as a whole must be there but for a few words.
+        """
+        def by_runs(part: list[str]) -> bool:
+            found = runs(part)
+            return len(found & held[min(5, len(part))]) >= overlap * len(found)
+
+        question, answer = self.parts[item]
+        if by_runs(question):
+            if by_runs(answer):
+                return True
+            wanted = Counter(answer)
+            for end in closest(question, words)[1]:
+                near = Counter(words[end:end + len(answer) + ANSWER_GAP])
+                if (wanted & near).total() >= overlap * len(answer):
+                    return True
+        whole = self.words[item]
+        return closest(whole, words)[0] <= WHOLE_EDITS * len(whole)
+
     def leaks(self, text: str, threshold: float, overlap: float) -> list[tuple[int, float, int, int]]:
         """Items found in a text: id, best score, and the passage's first and last word.
 
@@ -175,8 +232,7 @@ class ItemIndex:
                 continue
             for item, score in self.search(set(distinct.tolist()) - {len(self.terms)}, threshold):
                 held = held or {n: runs(words[start:end], n) for n in range(1, 6)}
-                if all(len(part & held[len(next(iter(part)))]) >= overlap * len(part)
-                       for part in self.parts[item]):
+                if self._holds(item, words[start:end], held, overlap):
                     if item not in best or best[item][1] < score:
                         best[item] = (self.names[item], score, int(start), int(end) - 1)
         return list(best.values())
