@@ -15,13 +15,15 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from paylake.llm.common import small_batches, texts
+from paylake.llm.common import small_batches, staged, texts
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -87,14 +89,28 @@ class _TokenTerms(dict):
         return term
 
 
+class WordUse(NamedTuple):
+    """How many items there are, their mean length in words, and how many hold each word."""
+
+    items: int
+    mean: float
+    spread: dict[str, int]
+
+
+def word_use(texts_words: list[list[str]]) -> WordUse:
+    return WordUse(len(texts_words), sum(map(len, texts_words)) / max(1, len(texts_words)),
+                   Counter(word for words in texts_words for word in set(words)))
+
+
 class ItemIndex:
     """BM25 postings of test items, in blocks with the highest score of each.
 
     An item is its id and text.  Its last sentence is taken as the answer and
-    all before it as the question; a single sentence is both.
+    all before it as the question; a single sentence is both.  ``use`` is the
+    word use of all items if these are only some of them.
     """
 
-    def __init__(self, items: list[tuple[int, str]], block: int = 8):
+    def __init__(self, items: list[tuple[int, str]], block: int = 8, use: WordUse | None = None):
         self.block = block
         found = [(name, text, words_of(text)) for name, text in items]
         found = [item for item in found if item[2]]
@@ -106,13 +122,12 @@ class ItemIndex:
             answer = words_of(sentences[-1])
             self.parts.append((words[:-len(answer)] or words, answer))
         self.words = [words for _, _, words in found]
-        spread = Counter(word for _, _, words in found for word in set(words))
-        mean = sum(len(words) for _, _, words in found) / max(1, len(found))
-        self.terms = {word: at for at, word in enumerate(spread)}
+        count, mean, spread = use or word_use(self.words)
+        self.terms = {word: at for at, word in enumerate(dict.fromkeys(chain.from_iterable(self.words)))}
         self.tokens = _TokenTerms(self.terms)
-        postings: list[list[tuple[int, float]]] = [[] for _ in spread]
+        postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for at, (_, _, words) in enumerate(found):
-            scores = {word: math.log(1 + (len(found) - spread[word] + 0.5) / (spread[word] + 0.5))
+            scores = {word: math.log(1 + (count - spread[word] + 0.5) / (spread[word] + 0.5))
                       * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
                       for word, n in Counter(words).items()}
             total = sum(scores.values())
@@ -238,13 +253,38 @@ class ItemIndex:
         return list(best.values())
 
 
+def _stored_use(items: DataFrame) -> DataFrame:
+    """``word, items, words``: how many items hold each word; the empty word counts
+    all items that have words, and their words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            found = [words for words in map(words_of, texts(batch)) if words]
+            spread = word_use(found).spread
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(["", *spread], pa.string()), pa.array([len(found), *spread.values()], pa.int64()),
+                 pa.array([sum(map(len, found)), *repeat(0, len(spread))], pa.int64())],
+                ["word", "items", "words"])
+
+    return staged(items.select("text").mapInArrow(count, "word string, items bigint, words bigint")
+                  .groupBy("word").agg(F.sum("items").alias("items"), F.sum("words").alias("words")), "word-use")
+
+
+def _use_of_words(use: DataFrame, block: list[tuple[int, str]]) -> WordUse:
+    """The stored word use for the words of a block of items."""
+    own = pa.table({"word": pa.array(["", *{word for _, text in block for word in words_of(text)}])})
+    found = {row["word"]: row for row in use.join(use.sparkSession.createDataFrame(own), "word").collect()}
+    total = found.pop("")
+    return WordUse(total["items"], total["words"] / max(1, total["items"]),
+                   {word: row["items"] for word, row in found.items()})
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, *, threshold: float = 0.6, overlap: float = 0.6,
                block_items: int = 20_000) -> DataFrame:
     """One row per document and test item found in its text, best passage first.
 
     ``items`` has ``item_id`` and ``text``.  Every document is searched for
     every item.  Items are indexed ``block_items`` at a time, which bounds what
-    each worker holds; more items mean more passes.  Null or empty texts and
+    each worker holds; more items mean more passes with the same scores.  Null or empty texts and
     items never match.  Repeated documents each give their own rows.
     """
     def pass_over(index: ItemIndex) -> DataFrame:
@@ -262,10 +302,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, threshold: float = 0.6, ove
 
         return docs.select("doc_id", "text").mapInArrow(search, LEAKS)
 
-    rows = ((r["item_id"], r["text"]) for r in items.where("text is not null")
-            .select("item_id", "text").toLocalIterator())
-    found = None
-    while block := list(islice(rows, block_items)):
-        more = pass_over(ItemIndex(block))
+    known = items.where("text is not null").select("item_id", "text")
+    rows = ((r["item_id"], r["text"]) for r in known.toLocalIterator())
+    block, after = list(islice(rows, block_items)), list(islice(rows, block_items))
+    if not after:
+        return pass_over(ItemIndex(block))
+    use, found = _stored_use(known), None
+    while block:
+        more = pass_over(ItemIndex(block, use=_use_of_words(use, block)))
         found = more if found is None else found.union(more)
-    return found if found is not None else pass_over(ItemIndex([]))
+        block, after = after, list(islice(rows, block_items))
+    return found
