@@ -3,8 +3,9 @@
 Menus, headers, footers, adverts, forms and the like go by their elements and
 class names, and text inside an article stays.  For text that markup does not
 settle, pages are compared with their neighbour: within each host, pages are
-ordered by URL path, and each is paired with the adjacent one that shares the
-longer start of the path.  The open lines of both are aligned by longest
+ordered by URL path, and each is paired with the nearest page of different
+content before or after it, whichever shares the longer start of the path.
+Copies of a page in a row are passed over, as they share its own text too.  The open lines of both are aligned by longest
 common subsequence, and lines they share are page furniture and are deleted.
 """
 
@@ -13,15 +14,16 @@ from __future__ import annotations
 import html
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.llm.common import small_batches, staged, texts, with_row_index
+from paylake.llm.common import range_offsets, small_batches, staged, texts, with_row_index
 from paylake.llm.url_filters import host_and_path
 
 MARKUP = re.compile(
@@ -45,6 +47,11 @@ FURNITURE_NAMES = frozenset(
     "signup login popup modal overlay toolbar pagination pager search".split())
 
 
+#: Share of characters in equal lines from which two pages are copies.
+COPY_SHARE = 0.95
+LENGTH_BITS = 20
+
+
 class Line(NamedTuple):
     text: str
     settled: bool  # inside an article
@@ -148,11 +155,57 @@ def _common(row: int, column: int) -> int:
     return column - (row & ((1 << column) - 1)).bit_count()
 
 
+def line_code(text: str) -> int:
+    """A line's checksum, with its length in the low bits."""
+    return crc32(text.encode("utf-8", "replace")) << LENGTH_BITS | min(len(text), (1 << LENGTH_BITS) - 1)
+
+
+def are_copies(own: list[int], other: list[int]) -> bool:
+    """Whether two pages, as codes of lines, are equal but for a few characters."""
+    chars = lambda lines: sum(code & (1 << LENGTH_BITS) - 1 for code in lines)
+    shared = chars((Counter(own) & Counter(other)).elements())
+    return 2 * shared >= COPY_SHARE * (chars(own) + chars(other))
+
+
+def _with_runs(ordered: DataFrame) -> DataFrame:
+    """Stored ``ordered`` with a number ``run`` for each row of copies next to each other on a host."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = [int(not before or not are_copies(lines, before)) for lines, before in zip(
+                batch.column("lines").to_pylist(), batch.column("before").to_pylist())]
+            yield batch.drop_columns(["before"]).append_column("starts", pa.array(starts, pa.int64()))
+
+    before = ordered.select((F.col("place") + 1).alias("place"), "host", F.col("lines").alias("before"))
+    kinds = "page_id bigint, url string, path string, lines array<bigint>"
+    marked = staged(ordered.join(before, ["place", "host"], "left")
+                    .select("place", "host", "page_id", "url", "path", "lines", "before")
+                    .mapInArrow(compare, f"place bigint, host string, {kinds}, starts bigint")
+                    .withColumn("_part", F.expr("place div 100000")), "marked")
+    upto = Window.partitionBy("_part").orderBy("place")
+    return staged(marked.withColumn("run", F.sum("starts").over(upto))
+                  .join(range_offsets(marked, {"_before": F.sum("starts")}), "_part")
+                  .withColumn("run", F.col("run") + F.col("_before"))
+                  .drop("_part", "_before", "starts"), "runs")
+
+
+def _beside(pages: DataFrame) -> DataFrame:
+    """``run, host, chunk, side, other``: the pages next to each run, for each thousand places of it."""
+    runs = staged(pages.groupBy("run", "host").agg(F.min("place").alias("first"), F.max("place").alias("last")),
+                  "run-ends")
+    ends = runs.select("host", (F.col("run") + 1).alias("run"), F.col("last").alias("place"),
+                       F.lit(-1).alias("side")).union(
+        runs.select("host", (F.col("run") - 1).alias("run"), F.col("first").alias("place"), F.lit(1).alias("side")))
+    return (ends.join(runs, ["run", "host"])
+            .join(pages.select("place", F.struct("path", "lines").alias("other")), "place")
+            .select("run", "host", "side", "other",
+                    F.explode(F.expr("sequence(first div 1000, last div 1000)")).alias("chunk")))
+
+
 def _furniture(pages: DataFrame) -> DataFrame:
     """``page_id, url, drop``: places of open lines that a page shares with its neighbour."""
     def open_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html"):
-            found = [[crc32(line.text.encode("utf-8", "replace")) for line in page_lines(page)
+            found = [[line_code(line.text) for line in page_lines(page)
                       if not line.settled] for page in texts(batch, "html")]
             yield batch.drop_columns(["html"]).append_column(
                 "lines", pa.array(found, pa.list_(pa.int64())))
@@ -161,12 +214,8 @@ def _furniture(pages: DataFrame) -> DataFrame:
     outlines = (pages.select("page_id", "url", host.alias("host"), path.alias("path"), "html")
                 .mapInArrow(open_lines, "page_id bigint, url string, host string, path string, "
                                         "lines array<bigint>"))
-    ordered = staged(with_row_index(outlines, ["host", "path", "page_id"], "place"), "outlines")
-    some = ordered.where(F.size("lines") > 0)
-    beside = some.select((F.col("place") + 1).alias("place"), F.lit(-1).alias("side"), "host",
-                         F.struct("path", "lines").alias("other")).union(
-        some.select((F.col("place") - 1).alias("place"), F.lit(1).alias("side"), "host",
-                    F.struct("path", "lines").alias("other")))
+    some = staged(outlines.where(F.size("lines") > 0), "outlines")
+    placed = _with_runs(with_row_index(some, ["host", "path", "page_id"], "place"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +228,8 @@ def _furniture(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("page_id", pa.int64()), ("url", pa.string()), ("drop", pa.list_(pa.int32()))]))
 
-    paired = (some.join(beside, ["place", "host"]).groupBy("place")
+    paired = (placed.withColumn("chunk", F.expr("place div 1000"))
+              .join(_beside(placed), ["run", "host", "chunk"]).groupBy("place")
               .agg(F.first("page_id").alias("page_id"), F.first("url").alias("url"),
                    F.first("path").alias("path"), F.first("lines").alias("lines"),
                    F.collect_list(F.struct("side", "other")).alias("others")))  # two at most
@@ -191,7 +241,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text``: the main text of every page, a line for each block.
 
     Null and empty pages have an empty text.  Repeated rows are all kept.
-    Pages without a neighbour on their host keep all their open lines.
+    Pages without a neighbour of different content on their host keep all
+    their open lines.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html"):
