@@ -26,17 +26,19 @@ ENTRY = "token string, regex string, tier int, length int, place int, name strin
 @dataclass(frozen=True)
 class Rule:
     """``action`` for URLs that fit one of ``patterns``; a higher ``tier``
-    decides first, then the longer ``name``, then the earlier rule."""
+    decides first, then the longer ``name``, then the earlier rule.  With
+    ``in_host``, a leading ``*`` does not reach into the path."""
 
     name: str
     action: str
     patterns: tuple[str, ...]
     tier: int = 0
+    in_host: bool = False
 
 
 def site_rule(site: str, action: str) -> Rule:
     """A rule for a host with all its subdomains, below a path: ``example.com/en/``."""
-    return Rule(site, action, (f"{site}*", f"*.{site}*"), tier=1)
+    return Rule(site, action, (f"{site}*", f"*.{site}*"), tier=1, in_host=True)
 
 
 #: Gambling, adult and pharmacy sites, by host label or path segment.
@@ -46,8 +48,11 @@ UNWANTED = tuple(
                  "cheap-pills", "viagra", "payday-loans", "replica-watches", "warez"))
 
 
-def _regex(pattern: str) -> str:
-    return "(?s)^" + ".*".join(re.escape(part) for part in pattern.split("*")) + "$"
+def _regex(pattern: str, in_host: bool = False) -> str:
+    first, *others = [re.escape(part) for part in pattern.split("*")]
+    if in_host and not first and others:
+        first = "[^/]*" + others.pop(0)
+    return "(?s)^" + ".*".join([first, *others]) + "$"
 
 
 def _literal_tokens(pattern: str) -> list[str]:
@@ -85,7 +90,7 @@ def build_index(rules: list[Rule], counts: dict[str, int]) -> list[list[dict]]:
     for place, rule in enumerate(rules):
         for pattern in rule.patterns:
             token = min(_literal_tokens(pattern), key=lambda t: (counts.get(t, 0), t), default="")
-            entries.append({"token": token, "regex": _regex(pattern), "tier": rule.tier,
+            entries.append({"token": token, "regex": _regex(pattern, rule.in_host), "tier": rule.tier,
                             "length": len(rule.name), "place": -place, "name": rule.name,
                             "action": rule.action})
     buckets: list[list[dict]] = [[] for _ in range(2 * len(entries) + 1)]
