@@ -300,7 +300,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, threshold: float = 0.6, ove
                     ["doc_id", "item_id", "score", "first_word", "last_word"])
             shared.value.tokens.clear()  # the worker keeps broadcast values after the task
 
-        return docs.select("doc_id", "text").mapInArrow(search, LEAKS)
+        found = staged(docs.select("doc_id", "text").mapInArrow(search, LEAKS), "leaks")
+        shared.destroy()  # workers drop the index with their next task
+        return found
 
     known = items.where("text is not null").select("item_id", "text")
     rows = ((r["item_id"], r["text"]) for r in known.toLocalIterator())

@@ -99,17 +99,18 @@ def encoded_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
     ending = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, step = encoder(tokenizer).encode, 4 * capacity
+        known, step = encoder(tokenizer), 4 * capacity
         for batch in small_batches(batches, "text"):
             rows = []
             for name, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
-                ids = encode(text) + ending
+                ids = known.encode(text) + ending
                 rows += [(name, at // step, at // 4, len(part := ids[at:at + step]) // 4,
                           zlib.crc32(part)) for at in range(0, len(ids), step)]
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
+        known.release()
 
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECE)
 

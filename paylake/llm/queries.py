@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import (decontamination, html_text, near_duplicates, packing, quality, secrets,
-                         sharding, token_files, toxicity, url_filters)
+from paylake.llm import (centroids, decontamination, html_text, line_dedup, near_duplicates, packing,
+                         quality, secrets, sharding, token_files, toxicity, url_filters, whitening)
 from paylake.sources.tables import read_table, shared_dir
 
 SITE_RULES = [url_filters.site_rule(site, action) for site, action in (
@@ -113,3 +113,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and the passage."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"),
                                       read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on up to 16 principal components of unit variance."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    explained = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    return found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.weight).cast("bigint").alias("n"),
+        "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"))
+
+
+def unshared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without lines found in ten or more documents."""
+    docs = read_table(spark, data_dir, "documents")
+    index = line_dedup.add_documents(line_dedup.empty_index(spark, least=10), docs)
+    return line_dedup.drop_frequent_lines(docs, index).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 16 clusters after three rounds."""
+    return centroids.cluster(read_table(spark, data_dir, "embeddings"))

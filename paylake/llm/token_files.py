@@ -80,9 +80,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     ending = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first = encoder(tokenizer).encode, 0
+        known, first = encoder(tokenizer), 0
         for batch in small_batches(batches, "text"):
-            coded = [encode(text) + ending for text in texts(batch)]
+            coded = [known.encode(text) + ending for text in texts(batch)]
             lengths = [len(ids) // 4 for ids in coded]
             names = batch.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_pylist([{
@@ -90,6 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 "doc_ids": names, "lengths": lengths,
                 "ids": pack(np.frombuffer(b"".join(coded), "<u4"))}], SCHEMA)
             first += sum(lengths)
+        known.release()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .withColumn("_part", F.spark_partition_id())

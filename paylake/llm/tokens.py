@@ -2,7 +2,7 @@
 
 Both kinds of vocabulary used here split text into words before merging
 bytes, so a text can be cut at single spaces, each piece encoded once and its
-ids kept.  A worker process keeps the ids of a bounded number of pieces.
+ids kept.  A task keeps the ids of a bounded number of pieces.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 PLAIN = re.compile(r"([^\W\d_]+)([^\w\s']*)")
 #: A space between two other white-space characters, or after one at the end.
 UNSAFE = re.compile(r"\s (?:\s|\Z)")
-KEPT_PIECES = 500_000
+KEPT_PIECES = 200_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -61,6 +61,11 @@ class Encoder:
         self.spaced = _Pieces(partial(self._piece, " ")) if self.keeps_spaces else self.bare
         self.marks = _Pieces(self._word)
 
+    def release(self) -> None:
+        """Forget all pieces, as the worker process outlives its task."""
+        for pieces in (self.bare, self.spaced, self.marks):
+            pieces.clear()
+
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -102,7 +107,7 @@ class Encoder:
         return self.bare[first] + b"".join(map(self.spaced.__getitem__, rest))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """The encoder of a vocabulary file, kept by each worker process."""
     return Encoder(path)
