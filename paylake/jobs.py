@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake.functions.schemas import DAILY_COLUMNS, RAW_COLUMNS
+from paylake.operators import activity as V
 from paylake.operators import analysis as A
 from paylake.operators import approx as X
 from paylake.operators import dashboards as B
@@ -22,16 +23,18 @@ from paylake.operators import marts as M
 from paylake.operators import quality as Q
 from paylake.operators import rates as U
 from paylake.operators import scoring as R
+from paylake.operators import settlement as N
 from paylake.operators import staging as S
 from paylake.operators import table_tests as TT
 from paylake.plans import incremental as I
 from paylake.plans import pipeline as P
 from paylake.plans import repair as RP
+from paylake.plans import report_refresh as RR
 from paylake.sources import catalog as CT
 from paylake.sources import csv_files as CF
 from paylake.sources import landing as L
 from paylake.sources import sinks
-from paylake.sources.tables import ensure_utc, read_table, warehouse_for
+from paylake.sources.tables import ensure_utc, read_table, table_path, warehouse_for
 from paylake.streaming import payments as ST
 
 # Report time of the health report and of the operations headline: the
@@ -402,15 +405,26 @@ def fact_merge_upsert(spark: SparkSession, data_dir: str, warehouse: str | None
     into it by transaction_id.
 
     Among landed rows sharing a key, the later landing wins, then the later
-    line.  Only dates with changed or inserted rows are rewritten.
+    line.  Only dates with changed or inserted rows are rewritten.  The fact is
+    built again only when the files of the raw table changed.
     """
     path = warehouse_for(spark, data_dir, "fact_merge", warehouse) + "/fact_transactions"
-    sinks.write_fact(fact_of(spark, data_dir), path, replace="all")
+    I.build_once(spark, path, table_path(data_dir, "payment_records"), fact_of(spark, data_dir))
     delta = landed_fact_of(spark, data_dir, ("landed_at", "line_no"))
     I.merge_upsert(spark, path, delta, ["landed_at", "line_no"])
     return sinks.read_fact(spark, path)
 
 
+def incremental_report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                               as_of: str = DEFAULT_REPORT_AS_OF) -> DataFrame:
+    """Merge every landed payment into the fact and refresh the reports of the
+    dates it changed; returns the stored risk summary."""
+    order = ["landed_at", "line_no"]
+    return RR.refresh_reports(
+        spark, warehouse_for(spark, data_dir, "report_refresh", warehouse), table_path(data_dir, "payment_records"),
+        fact_of(spark, data_dir), landed_fact_of(spark, data_dir, tuple(order)), order, as_of)["rpt_risk_summary"]
+
+
 def fact_incremental_refresh(spark: SparkSession, data_dir: str,
                              warehouse: str | None = None) -> DataFrame:
     """Apply the kept landings to the stored fact one landing date at a
@@ -484,6 +498,33 @@ def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.settlement_reconciliation(raw_payments(spark, data_dir))
 
 
+def settlement_netting(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The transfers that settle each date and currency between banks.  How many
+    payments could not be netted, and why, is stored beside them."""
+    fact = fact_of(spark, data_dir)
+    _stored(spark, data_dir, "unnetted_payments", warehouse, N.unnetted_payments(fact))
+    return _stored(spark, data_dir, "settlement_netting", warehouse, N.settlement_netting(fact))
+
+
+def account_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.account_activity_sessions(fact_of(spark, data_dir))
+
+
+def near_repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.near_repeat_payments(fact_of(spark, data_dir))
+
+
+def bank_volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.bank_volume_shifts(fact_of(spark, data_dir))
+
+
+def period_active_parties(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Distinct banks and accounts of the last week, month and quarter, merged
+    from stored daily summaries."""
+    return V.period_active_parties(_stored(spark, data_dir, "party_summaries", warehouse,
+                                           V.party_summaries(fact_of(spark, data_dir))))
+
+
 # --- US dollars ------------------------------------------------------------------------
 
 def rated_fact_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -606,6 +647,13 @@ def stream_flagged_alerts(spark: SparkSession, data_dir: str, warehouse: str | N
     return ST.alert_list(spark, root)
 
 
+def account_cycle_alerts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One alert per payment that closes a short cycle of accounts within a week."""
+    root = _stream_root(spark, data_dir, "stream_cycles", warehouse)
+    ST.run(_raw_stream(spark, data_dir), ST.cycle_alerts_handler(spark, root), root + "/checkpoint")
+    return ST.cycle_alerts(spark, root)
+
+
 def stream_landing_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ingest landings from the manifest stream into raw, reruns replacing."""
     deliveries, lines = landings_of(spark, data_dir)

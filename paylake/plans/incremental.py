@@ -20,6 +20,7 @@ Three ways to apply new rows:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,15 +90,34 @@ def pick_winners(delta: DataFrame, order: list[str]) -> DataFrame:
             .select("transaction_id", "_w.*"))
 
 
-def merge_upsert(spark: SparkSession, fact_path: str, delta: DataFrame,
-                 order: list[str]) -> dict[str, int]:
+def build_once(spark: SparkSession, fact_path: str, source: str, rows: DataFrame) -> bool:
+    """Build the stored fact from ``rows`` if there is none or ``source`` changed since.
+
+    A source counts as changed when the paths, sizes or times of its files
+    differ, so no data is read to find out.  Returns whether the fact was built.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    state = files.agg(F.sha2(F.to_json(F.array_sort(F.collect_list(
+        F.struct("path", "length", "modificationTime")))), 256).alias("state"))
+    known = try_read_parquet(spark, fact_path.rstrip("/") + "_source")
+    now = state.first()["state"]
+    if known is not None and known.first()["state"] == now and try_read_parquet(spark, fact_path) is not None:
+        return False
+    sinks.write_fact(rows, fact_path, replace="all")
+    sinks.write_table(spark.createDataFrame([(now,)], "state string").coalesce(1), fact_path.rstrip("/") + "_source")
+    return True
+
+
+def merge_upsert(spark: SparkSession, fact_path: str, delta: DataFrame, order: list[str],
+                 before_write: Callable[[list[_dt.date]], None] | None = None) -> dict[str, int]:
     """Merge ``delta`` into the stored fact by ``transaction_id``.
 
     Matching stored rows take the winning incoming values (so a repeated
     stored key keeps its row count), unmatched winners are inserted, and
     nothing is deleted.  Only dates holding a changed or inserted row are
     rewritten; a rerun with the same delta finds no change and writes
-    nothing.  Returns the number of changed and inserted rows.
+    nothing.  ``before_write`` is called with the dates about to be rewritten.
+    Returns the number of changed and inserted rows.
     """
     winners = _materialize(pick_winners(delta, order))
     dates = _dates(winners)
@@ -129,6 +149,8 @@ def merge_upsert(spark: SparkSession, fact_path: str, delta: DataFrame,
                           F.count_if(F.col("_new")).alias("inserted")).first()
     touched = _dates(candidate.where(F.col("_changed")))
     if touched:
+        if before_write:
+            before_write(touched)
         sinks.write_fact(candidate.where(F.col("transaction_date").isin(touched)),
                          fact_path, replace="dates")
     return {"changed": int(stats["changed"]), "inserted": int(stats["inserted"])}

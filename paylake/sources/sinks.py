@@ -71,6 +71,16 @@ def write_fact(df: DataFrame, path: str, replace: str = "all",
         raise ValueError(f"unknown replace mode {replace!r}")
 
 
+def write_dated(df: DataFrame, path: str, replace: str = "all") -> None:
+    """Store a report partitioned by ``transaction_date``: all of it, or with
+    ``replace="dates"`` only the dates in ``df``."""
+    writer = df.hint("rebalance", "transaction_date").write.partitionBy("transaction_date")
+    if replace == "all":
+        _publish(writer, df.sparkSession, path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def read_fact(spark: SparkSession, path: str, extra_columns: Iterable[str] = ()) -> DataFrame:
     """Read a stored fact back in its column order."""
     return spark.read.parquet(path).select(*FACT_COLUMNS, *extra_columns)

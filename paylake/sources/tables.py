@@ -22,9 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 LAYOUT_VERSION = "layout-2"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` of a data folder lies: a Parquet file or a folder of them."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of a data folder (``<dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def ensure_utc(spark: SparkSession) -> None:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from paylake.functions import columns as C
 from paylake.functions.schemas import FACT_COLUMNS, RAW_WITH_DATE_SCHEMA
+from paylake.operators import cycles as Y
 from paylake.operators import quality as Q
 from paylake.operators import staging as S
 from paylake.plans import incremental as I
@@ -200,6 +201,51 @@ def alert_list(spark: SparkSession, root: str) -> DataFrame:
     return _read_batches(spark, root + "/alerts", ALERT_SCHEMA)
 
 
+# --- alerts on money that returns to its sender ---------------------------------------------
+
+CYCLE_ALERTS = ("transaction_id string, alert_date date, cycle_length bigint, transaction_ts timestamp, "
+                "from_account string, to_account string, amount_paid double")
+CYCLE_HOURS = 168
+
+
+def cycle_alerts_handler(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    """One alert per payment that closes a cycle of 2 to 7 payments within a week.
+
+    Payments are kept once per key with the date they first landed.  Each batch
+    searches from its own payments only, among those close enough in time.
+    """
+    alerts, payments = root + "/alerts", root + "/payments"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = S.fact_from_raw(batch, ("ingestion_date",)).where("from_account != to_account")
+        new = (rows.groupBy("transaction_id", "transaction_ts", "from_account", "to_account")
+               .agg(F.min("ingestion_date").alias("landed"), F.min("amount_paid").alias("amount_paid")))
+        known = try_read_parquet(spark, payments)
+        if known is not None:
+            known = known.where(F.col("batch") < batch_id).drop("batch")
+            new = new.join(known.select("transaction_id"), "transaction_id", "left_anti")
+        new = materialize(new)
+        reach = new
+        if known is not None:
+            first, last = new.agg(F.min("transaction_ts"), F.max("transaction_ts")).first()
+            span = F.expr(f"INTERVAL {CYCLE_HOURS} HOURS")
+            reach = known.where(F.col("transaction_ts").between(F.lit(first) - span, F.lit(last) + span)).unionByName(new)
+        found = Y.closing_payments(new, reach, hours=CYCLE_HOURS)
+        stored = try_read_parquet(spark, alerts)
+        if stored is not None:
+            found = found.join(stored.where(F.col("batch") < batch_id).select("transaction_id"),
+                               "transaction_id", "left_anti")
+        _batch_write(found.join(reach.drop("landed"), "transaction_id"), alerts, batch_id)
+        _batch_write(new, payments, batch_id)
+
+    return handle
+
+
+def cycle_alerts(spark: SparkSession, root: str) -> DataFrame:
+    names = [field.split()[0] for field in CYCLE_ALERTS.split(", ")]
+    return _read_batches(spark, root + "/alerts", CYCLE_ALERTS).select(*names)
+
+
 # --- landing ingestion --------------------------------------------------------------------
 
 LANDING_STATE = "delivery_id bigint, ingestion_date date, object_path string, landed_at timestamp"

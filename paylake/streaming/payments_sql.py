@@ -102,3 +102,25 @@ SELECT transaction_id, ingestion_date AS first_ingestion_date, transaction_ts, f
        to_account, amount_paid, from_bank, to_bank
 FROM ranked WHERE r = 1
 """
+
+# Every chain of up to seven payments is followed from its first one.
+CYCLE_ALERTS_SQL = f"""
+WITH RECURSIVE f AS ({_FACT_WITH_DATE}),
+p AS (SELECT transaction_id, transaction_ts, from_account, to_account,
+             min(amount_paid) AS amount_paid, min(ingestion_date) AS landed
+      FROM f WHERE from_account <> to_account GROUP BY ALL),
+chain(sender, started, last, account, reached, complete, payments) AS (
+    SELECT from_account, transaction_ts, transaction_id, to_account, transaction_ts, landed, 1 FROM p
+    UNION ALL
+    SELECT sender, started, p.transaction_id, p.to_account, p.transaction_ts,
+           greatest(complete, p.landed), payments + 1
+    FROM chain JOIN p ON p.from_account = chain.account AND p.transaction_ts > reached
+         AND p.transaction_ts <= started + INTERVAL 168 HOUR
+    WHERE payments < 7),
+closed AS (SELECT last, complete, payments,
+                  row_number() OVER (PARTITION BY last ORDER BY complete, payments) AS place
+           FROM chain WHERE account = sender)
+SELECT transaction_id, complete AS alert_date, payments AS cycle_length, transaction_ts, from_account,
+       to_account, amount_paid
+FROM closed JOIN p ON p.transaction_id = closed.last WHERE place = 1
+"""
