@@ -67,16 +67,16 @@ def test_relationships(relations: list[tuple[str, DataFrame, str, DataFrame, str
 def expression_false(df: DataFrame, expression: str) -> Column:
     """True where ``expression`` is false; NULL passes.
 
-    A comparison with a NaN is false, as in IEEE.  Spark takes NaN as the
-    greatest number, so where a column is tested for being greater than
-    something, its NaN is read as the least number instead.
+    Spark takes NaN as the greatest number, so it would pass a test for being
+    large enough.  Here a NaN is an unknown number instead: a row whose result
+    depends on it fails, wherever in the expression it stands.
     """
+    known = expression
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            least = f"nanvl({f.name}, double('-infinity'))"
-            expression = re.sub(rf"(?i)(?<![\w.]){re.escape(f.name)}(?=\s*>)", least, expression)
-            expression = re.sub(rf"(?i)(<=?\s*){re.escape(f.name)}(?![\w.(])", rf"\g<1>{least}", expression)
-    return F.coalesce(~F.expr(expression), F.lit(False))
+            known = re.sub(rf"(?i)(?<![\w.`]){re.escape(f.name)}(?![\w.(`])",
+                           f"nullif({f.name}, double('NaN'))", known)
+    return F.coalesce(~F.expr(known), F.expr(expression).isNotNull())
 
 
 def test_expression(df: DataFrame, expression: str) -> DataFrame:

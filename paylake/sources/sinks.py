@@ -74,7 +74,10 @@ def write_fact(df: DataFrame, path: str, replace: str = "all",
 def write_dated(df: DataFrame, path: str, replace: str = "all") -> None:
     """Store a report partitioned by ``transaction_date``: all of it, or with
     ``replace="dates"`` only the dates in ``df``."""
-    writer = df.hint("rebalance", "transaction_date").write.partitionBy("transaction_date")
+    # A report is small for each date, but has a file for each: a fixed number of
+    # partitions keeps all cores writing them.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    writer = df.repartition(tasks, "transaction_date").write.partitionBy("transaction_date")
     if replace == "all":
         _publish(writer, df.sparkSession, path)
     else:

@@ -38,15 +38,14 @@ def test_date_filter_prunes_fact_partitions(spark, small_dir, warehouse):
     assert re.search(r"PartitionFilters: \[[^\]]*transaction_date", plan)
 
 
-@pytest.mark.parametrize("name,needed", [
-    ("fact_transactions_daily", {"timestamp", "from_bank", "payment_currency",
-                                 "amount_paid", "amount_received"}),
-    ("flag_rate_by_tier", {"timestamp", "amount_paid", "is_laundering"}),
-    ("hourly_heatmap", {"timestamp"}),
+@pytest.mark.parametrize("report,needed", [
+    (jobs.daily_of, {"timestamp", "from_bank", "payment_currency", "amount_paid", "amount_received"}),
+    (jobs.flag_rate_by_tier, {"timestamp", "amount_paid", "is_laundering"}),
+    (jobs.hourly_heatmap, {"timestamp"}),
 ])
-def test_reports_read_only_needed_columns(spark, small_dir, name, needed):
+def test_reports_read_only_needed_columns(spark, small_dir, report, needed):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    plan = _plan(report(spark, small_dir))
     schemas = re.findall(r"ReadSchema: struct<(.*?)>\n?", plan)
     assert schemas
     read = {field.split(":")[0] for field in re.split(r",(?![^<]*>)", schemas[0])}
@@ -55,8 +54,10 @@ def test_reports_read_only_needed_columns(spark, small_dir, name, needed):
 
 
 def test_no_report_runs_python(spark, small_dir):
-    for name in ["stg_transactions", "fact_transactions_daily", "rpt_daily_health",
-                 "executive_kpis", "bank_flow_heatmap", "payment_amount_outliers",
-                 "account_activity_summary", "csv_bad_record_quarantine"]:
-        plan = _plan(getattr(jobs, name)(spark, small_dir))
-        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+    computed = [jobs.stg_transactions, jobs.daily_of, jobs.health_of, jobs.executive_kpis, jobs.bank_flow_heatmap,
+                jobs.payment_amount_outliers, jobs.account_activity_summary, jobs.landed_raw_of,
+                jobs.account_activity_sessions, jobs.near_repeat_payments, jobs.bank_volume_shifts]
+    for report in computed:
+        plan = _plan(report(spark, small_dir))
+        assert "Scan parquet" in plan and "Exchange" in plan or report is jobs.stg_transactions
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, report.__name__

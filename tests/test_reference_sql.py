@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paylake import jobs
+from paylake.operators import activity_sql as VS
 from paylake.operators import analysis_sql as AS
 from paylake.operators import dashboards_sql as DS
 from paylake.operators import graph_sql as GS
@@ -70,6 +71,9 @@ ANALYSIS_CASES = [
     ("cumulative_bank_volume", AS.RUNNING_BANK_VOLUME_SQL),
     ("currency_week_over_week", AS.WEEKLY_CURRENCY_CHANGE_SQL),
     ("bank_pair_velocity", AS.PAIR_VELOCITY_SQL),
+    ("account_activity_sessions", VS.ACTIVITY_SESSIONS_SQL),
+    ("near_repeat_payments", VS.NEAR_REPEATS_SQL),
+    ("bank_volume_shifts", VS.VOLUME_SHIFTS_SQL),
     ("settlement_reconciliation", US.SETTLEMENT_SQL),
     ("exchange_rate_breaks", US.RATE_BREAKS_SQL),
     ("pass_through_accounts", US.PASS_THROUGH_SQL),
@@ -90,6 +94,7 @@ STREAM_CASES = [
     ("stream_hourly_volume", SS.STREAMED_HOURLY_SQL),
     ("stream_quality_monitor", SS.STREAMED_QUALITY_SQL),
     ("stream_flagged_alerts", SS.STREAMED_ALERTS_SQL),
+    ("account_cycle_alerts", SS.CYCLE_ALERTS_SQL),
 ]
 
 
@@ -107,6 +112,7 @@ def test_stream_matches_reference_sql(spark, warehouse, small_dir, odd_dir, whic
 
 MORE_CASES = [
     ("land_deliveries", AS.KEPT_LANDINGS_SQL),
+    ("settlement_netting", VS.SETTLEMENT_TRANSFERS_SQL),
     ("bank_volume_forecast", AS.SEND_FORECAST_SQL),
     ("flagged_exposure_hops", GS.EXPOSURE_HOPS_SQL),
     ("flagged_account_components", GS.FLAGGED_COMPONENTS_SQL),

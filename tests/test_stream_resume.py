@@ -19,6 +19,7 @@ HANDLERS = {
              SS.STREAMED_FACT_SQL),
     "hourly": (ST.hourly_volume_handler, ST.hourly_totals, SS.STREAMED_HOURLY_SQL),
     "quality": (ST.quality_monitor_handler, ST.quality_results, SS.STREAMED_QUALITY_SQL),
+    "cycles": (ST.cycle_alerts_handler, ST.cycle_alerts, SS.CYCLE_ALERTS_SQL),
     "alerts": (ST.flagged_alerts_handler, ST.alert_list, SS.STREAMED_ALERTS_SQL),
 }
 
