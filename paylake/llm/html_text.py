@@ -39,12 +39,20 @@ BLOCKS = frozenset(
 #: Elements that never hold the page's own text; a header does inside an article.
 FURNITURE = frozenset(
     "head nav footer aside form menu dialog button select svg canvas object audio video".split())
-#: Words of class names, ids and roles that mark the same.
+#: Of these, the ones that pages also wrap their whole content in.
+WRAPPERS = frozenset(["form"])
+#: Class names, ids and roles that mark the same.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsored promo promotion banner cookie cookies "
     "consent gdpr notice alert sidebar side-bar menu nav navbar navigation breadcrumb breadcrumbs "
     "footer comment comments disqus share sharing social related recommended newsletter subscribe "
     "signup login popup modal overlay toolbar pagination pager search".split())
+#: Last words of a name that say only what kind of box it is, as in "share-buttons".
+BOX_WORDS = frozenset(
+    "area articles bar block box buttons container content form group inner items label links list "
+    "panel posts section slot text title unit widget wrap wrapper".split())
+#: First words of a name that describes the layout around something, as in "with-sidebar".
+LAYOUT_WORDS = frozenset("has is no with without".split())
 
 
 #: Share of characters in equal lines from which two pages are copies.
@@ -57,26 +65,42 @@ class Line(NamedTuple):
     settled: bool  # inside an article
 
 
+def _marks_furniture(name: str, in_article: bool) -> bool:
+    """Whether a class name, id or role as a whole names page furniture.
+
+    What a name is about stands last, boxes aside: "cookie-banner" and
+    "comment-list" do, "related-work" and "comment-enabled" don't.
+    """
+    words = re.split(r"[-_]+", name)
+    while len(words) > 1 and words[-1] in BOX_WORDS:
+        words.pop()
+    return name in FURNITURE_NAMES or words[0] not in LAYOUT_WORDS and (
+        words[-1] in FURNITURE_NAMES or not in_article and words[-1] == "header")
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not in_article:
         return True
     if tag in ("html", "body", "article", "main"):
         return False
-    words = {w for m in NAMES.finditer(attributes) for value in m.groups() if value
-             for name in value.lower().split() for w in (name, *re.split(r"[-_]+", name))}
-    return bool(words & FURNITURE_NAMES or not in_article and "header" in words)
+    return any(_marks_furniture(name, in_article) for match in NAMES.finditer(attributes)
+               for value in match.groups() if value for name in value.lower().split())
 
 
 def page_lines(page: str) -> list[Line]:
     """Blocks of text outside page furniture, in page order, without empty ones.
 
     References are decoded and white space inside a block is one space.
-    Elements left open end with the element around them.
+    Elements left open end with the element around them.  A form or a box with
+    the name of furniture may be wrapped around the page's first article, which
+    then stays.
     """
     lines: list[Line] = []
     parts: list[str] = []
     stack: list[str] = []
     hidden = article = 0  # depth at which furniture, or an article, began
+    wrapper = 0  # depth of furniture around the article
+    seen = soft = False  # an article; furniture that may hold one
     at = 0
 
     def end_block() -> None:
@@ -112,10 +136,16 @@ def page_lines(page: str) -> list[Line]:
             hidden, article = _still(hidden, stack), _still(article, stack)
             stack.append(tag)
             if not hidden and _is_furniture(tag, attributes, bool(article)):
-                hidden = len(stack)
+                hidden, soft = len(stack), tag in WRAPPERS or tag not in FURNITURE and tag != "header"
+            elif hidden and tag in FURNITURE - WRAPPERS:
+                soft = False
             if not article and tag in ("article", "main"):
-                article = len(stack)
-        hidden, article = _still(hidden, stack), _still(article, stack)
+                if hidden and soft and not seen:
+                    hidden, wrapper = 0, hidden
+                article, seen = len(stack), seen or not hidden
+        hidden, article, wrapper = _still(hidden, stack), _still(article, stack), _still(wrapper, stack)
+        if wrapper and not article:
+            hidden, wrapper = wrapper, 0
     if not hidden:
         parts.append(page[at:])
     end_block()
