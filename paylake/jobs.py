@@ -17,8 +17,11 @@ from paylake.functions.schemas import DAILY_COLUMNS, RAW_COLUMNS
 from paylake.operators import activity as V
 from paylake.operators import analysis as A
 from paylake.operators import approx as X
+from paylake.operators import cycles as Y
 from paylake.operators import dashboards as B
+from paylake.operators import drift as D
 from paylake.operators import graph as G
+from paylake.operators import history as H
 from paylake.operators import marts as M
 from paylake.operators import quality as Q
 from paylake.operators import rates as U
@@ -525,6 +528,39 @@ def period_active_parties(spark: SparkSession, data_dir: str, warehouse: str | N
                                            V.party_summaries(fact_of(spark, data_dir))))
 
 
+def scatter_gather_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that pay one collecting account through several go-betweens within a week."""
+    return Y.scatter_gather_accounts(fact_of(spark, data_dir))
+
+
+def account_statements(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every account's payments with the net amount to date, stored by account."""
+    return _stored(spark, data_dir, "account_statements", warehouse,
+                   H.by_account(H.account_statements(fact_of(spark, data_dir))))
+
+
+def payment_version_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every version of each payment and when it held.  The stored history is
+    built again only when a table it comes from changed."""
+    path = warehouse_for(spark, data_dir, "history", warehouse) + "/payment_versions"
+    sources = [table_path(data_dir, name) for name in ("payment_records", "deliveries", "delivery_lines")]
+    state = I.changed_state(spark, path, sources)
+    if state is None:
+        return spark.read.parquet(path)
+    loaded = S.fact_from_raw(raw_payments(spark, data_dir), ("ingestion_date",))
+    landed = landed_fact_of(spark, data_dir, ("ingestion_date", "landed_at", "line_no"))
+    stored = sinks.write_table(H.payment_version_history(loaded, landed), path)
+    I.note_state(spark, path, state)
+    return stored
+
+
+def landing_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New landings whose amounts lie far from those loaded so far."""
+    deliveries, lines = landings_of(spark, data_dir)
+    landed = L.good_records(L.parsed_landings(deliveries, lines), ("delivery_id",))
+    return D.landing_amount_drift(raw_payments(spark, data_dir), landed)
+
+
 # --- US dollars ------------------------------------------------------------------------
 
 def rated_fact_of(spark: SparkSession, data_dir: str) -> DataFrame:

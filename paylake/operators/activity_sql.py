@@ -1,5 +1,5 @@
 """Reference SQL (DuckDB dialect) for account activity, repeated payments, bank
-volume shifts and settlement transfers."""
+volume shifts, settlement transfers, statements and go-betweens."""
 
 from paylake.operators.marts_sql import PAYMENT_FACT_SQL
 
@@ -74,3 +74,31 @@ FROM s a JOIN s b USING (transaction_date, currency_code)
 WHERE a.position < 0 AND b.position > 0
   AND least(a.upto, b.upto) > greatest(a.upto - abs(a.position), b.upto - b.position)
 """
+
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM ({PAYMENT_FACT_SQL})),
+e AS (SELECT from_account AS account, payment_currency AS currency_code, transaction_ts, transaction_id,
+             'debit' AS side, to_account AS counterparty, amount_paid AS amount, -1 AS sign FROM f
+      UNION ALL SELECT to_account, receiving_currency, transaction_ts, transaction_id, 'credit', from_account,
+             amount_received, 1 FROM f)
+SELECT account, currency_code, transaction_ts, transaction_id, side, counterparty, amount,
+       sum(CASE WHEN isfinite(amount) AND abs(amount) < 1e20 THEN sign * amount::DECIMAL(38, 6) ELSE 0 END)
+           OVER (PARTITION BY account, currency_code ORDER BY transaction_ts
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS net_to_date
+FROM e WHERE account IS NOT NULL
+"""
+
+GO_BETWEENS_SQL = f"""
+WITH p AS (SELECT DISTINCT from_account, to_account, transaction_ts AS ts FROM ({PAYMENT_FACT_SQL})
+           WHERE from_account <> to_account),
+l AS (SELECT a.from_account AS a, a.to_account AS m, b.to_account AS c, a.ts AS t1, b.ts AS t2
+      FROM p a JOIN p b ON b.from_account = a.to_account AND b.ts > a.ts AND b.ts <= a.ts + INTERVAL 168 HOUR
+      WHERE a.from_account <> b.to_account),
+w AS (SELECT s.a, s.c, s.t1 AS window_start, list_sort(list(DISTINCT l.m)) AS go_betweens
+      FROM (SELECT DISTINCT a, c, t1 FROM l) s JOIN l ON l.a = s.a AND l.c = s.c AND l.t1 >= s.t1
+           AND l.t2 <= s.t1 + INTERVAL 168 HOUR
+      GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY a, c ORDER BY len(go_betweens) DESC, window_start) AS place FROM w)
+SELECT a AS from_account, c AS to_account, len(go_betweens) AS go_between_count, window_start, go_betweens
+FROM r WHERE place = 1 AND len(go_betweens) > 1
+"""

@@ -56,3 +56,34 @@ def closing_payments(new: DataFrame, payments: DataFrame, longest: int = 7, hour
             .agg(F.min(F.struct("landed", length.alias("length"))).alias("cycle"))
             .select("transaction_id", F.col("cycle.landed").alias("alert_date"),
                     F.col("cycle.length").alias("cycle_length")))
+
+
+def scatter_gather_accounts(fact: DataFrame, hours: int = 168) -> DataFrame:
+    """Pairs of accounts linked by two or more go-betweens within ``hours``.
+
+    The first account pays each go-between, which pays the second one later.  Of
+    the payments that could follow a first one only the earliest matters, as it
+    fits every window that a later one fits.
+    """
+    span = F.expr(f"INTERVAL {hours} HOURS")
+    payments = (fact.where("from_account != to_account")
+                .select("from_account", "to_account", "transaction_ts").distinct())
+    first = payments.select("from_account", F.col("to_account").alias("between"), F.col("transaction_ts").alias("start"))
+    second = payments.select(F.col("from_account").alias("between"), "to_account", F.col("transaction_ts").alias("end"))
+    pair = ["from_account", "to_account"]
+    links = materialize(
+        first.join(second, "between")
+        .where((F.col("end") > F.col("start")) & (F.col("end") <= F.col("start") + span)
+               & (F.col("from_account") != F.col("to_account")))
+        .groupBy(*pair, "between", "start").agg(F.min("end").alias("end")))
+    several = links.groupBy(*pair).agg(F.min("between").alias("one"), F.max("between").alias("other")).where("one != other")
+    links = links.join(several.select(*pair), pair)
+    windows = links.select(*pair, F.col("start").alias("window_start")).distinct()
+    held = (windows.join(links, pair)
+            .where((F.col("start") >= F.col("window_start")) & (F.col("end") <= F.col("window_start") + span))
+            .groupBy(*pair, "window_start").agg(F.array_sort(F.collect_set("between")).alias("go_betweens")))
+    count = F.size("go_betweens").cast("bigint")
+    best = F.struct(count.alias("count"), (-F.unix_micros("window_start")).alias("first"))
+    return (held.where(count > 1).groupBy(*pair)
+            .agg(F.max_by(F.struct(count.alias("go_between_count"), "window_start", "go_betweens"), best).alias("best"))
+            .select(*pair, "best.*"))

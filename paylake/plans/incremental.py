@@ -90,21 +90,35 @@ def pick_winners(delta: DataFrame, order: list[str]) -> DataFrame:
             .select("transaction_id", "_w.*"))
 
 
+def changed_state(spark: SparkSession, path: str, sources: list[str]) -> str | None:
+    """A digest of the source files if it isn't the one noted beside the table at ``path``.
+
+    Sources count as changed when the paths, sizes or times of their files
+    differ, so no data is read to find out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sources)
+    now = files.agg(F.sha2(F.to_json(F.array_sort(F.collect_list(
+        F.struct("path", "length", "modificationTime")))), 256).alias("state")).first()["state"]
+    known = try_read_parquet(spark, path.rstrip("/") + "_source")
+    same = known is not None and known.first()["state"] == now and try_read_parquet(spark, path) is not None
+    return None if same else now
+
+
+def note_state(spark: SparkSession, path: str, state: str) -> None:
+    """Note the state of the sources that the table at ``path`` was built from."""
+    sinks.write_table(spark.createDataFrame([(state,)], "state string").coalesce(1), path.rstrip("/") + "_source")
+
+
 def build_once(spark: SparkSession, fact_path: str, source: str, rows: DataFrame) -> bool:
     """Build the stored fact from ``rows`` if there is none or ``source`` changed since.
 
-    A source counts as changed when the paths, sizes or times of its files
-    differ, so no data is read to find out.  Returns whether the fact was built.
+    Returns whether the fact was built.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    state = files.agg(F.sha2(F.to_json(F.array_sort(F.collect_list(
-        F.struct("path", "length", "modificationTime")))), 256).alias("state"))
-    known = try_read_parquet(spark, fact_path.rstrip("/") + "_source")
-    now = state.first()["state"]
-    if known is not None and known.first()["state"] == now and try_read_parquet(spark, fact_path) is not None:
+    state = changed_state(spark, fact_path, [source])
+    if state is None:
         return False
     sinks.write_fact(rows, fact_path, replace="all")
-    sinks.write_table(spark.createDataFrame([(now,)], "state string").coalesce(1), fact_path.rstrip("/") + "_source")
+    note_state(spark, fact_path, state)
     return True
 
 

@@ -8,9 +8,9 @@ landing rules are applied on top: fields past the eleventh are dropped, a
 row with fewer than eleven fields is bad, and a non-empty field that does
 not read as its type is bad.  Gzip files are read by their ``.gz`` suffix.
 
-Multi-line CSV cannot be split inside a file, so each file is one task;
-landings are stored as one file per object for this reason, and many
-objects are read in parallel.
+Multi-line CSV cannot be split inside a file, so each file is one task.
+Landings store a large object as several files for this reason, each with the
+header, so one object is read in parallel too.
 """
 
 from __future__ import annotations

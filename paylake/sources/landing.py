@@ -17,6 +17,7 @@ they are, and only the lines of multi-line records are grouped again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,10 @@ from paylake.functions.schemas import RAW_COLUMNS, RAW_TYPES
 
 # Lines per block of the two-level prefix scan.
 BLOCK_LINES = 1 << 16
+# Landed objects with more lines are stored as several files.
+FILE_LINES = 1_000_000
+# Between the path of an object and the number of a further file of it.
+PIECE_MARK = "#"
 
 TIMESTAMP_FORMATS = [
     (r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}$", "yyyy/MM/dd HH:mm"),
@@ -69,12 +74,19 @@ def landing_summary(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
                     F.coalesce("byte_count", F.lit(0)).cast("long").alias("byte_count")))
 
 
-def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str) -> DataFrame:
+def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str,
+                    file_lines: int = FILE_LINES) -> DataFrame:
     """Store each kept object's lines under ``ingestion_date=YYYY-MM-DD``.
 
-    Each object becomes one file in ``<lake>/ingestion_date=<date>/object=<object
+    An object becomes the file in ``<lake>/ingestion_date=<date>/object=<object
     path>/``, its lines in order, gzip-compressed (a ``.gz`` file) when its
-    codec is gzip.  Rewriting a date replaces only the objects written again.
+    codec is gzip.  One with more than ``file_lines`` lines is cut between
+    records into several files, so many tasks write and read it.  The further
+    ones lie in ``object=<object path>#00001/`` and so on, in order, and repeat
+    the header, so each is a CSV file of its own.
+
+    Rewriting a date replaces only the objects written again.  Where one now has
+    fewer files than before, the files left over keep a header alone.
     Raises, writing nothing, when a kept landing has no lines.  Returns the
     summary of kept landings.
     """
@@ -84,14 +96,10 @@ def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str) -> DataF
     if empty:
         raise EmptyLandingError(
             "landings without lines: " + ", ".join(str(r[0]) for r in empty))
-    text = (kept_lines(deliveries, lines)
-            .withColumn("object", F.col("object_path")))
+    text = _in_files(kept_lines(deliveries, lines), landing_summary(deliveries, lines), lake, file_lines)
     gzipped = F.coalesce(F.col("codec") == "gzip", F.lit(False))
     for wanted, compression in ((True, "gzip"), (False, "none")):
         part = text.where(gzipped == F.lit(wanted))
-        # One file per object, lines in order, so the object reads back as a
-        # CSV file with its header (records may span lines, so an object
-        # cannot be split across files).  Objects are spread over tasks.
         (part.repartition("ingestion_date", "object")
          .sortWithinPartitions("ingestion_date", "object", "line_no")
          .select("ingestion_date", "object", "line")
@@ -101,12 +109,57 @@ def land_deliveries(deliveries: DataFrame, lines: DataFrame, lake: str) -> DataF
     return landing_summary(deliveries, lines)
 
 
+def _in_files(text: DataFrame, summary: DataFrame, lake: str, file_lines: int) -> DataFrame:
+    """Kept lines with the ``object`` folder of their file, headers repeated for further files."""
+    columns = [*text.columns, "piece"]
+    large = summary.where(F.col("line_count") > file_lines).select("delivery_id")
+    stored, any_large = _stored_pieces(text, lake), bool(large.limit(1).take(1))
+    if stored is None and not any_large:
+        return text.withColumn("object", F.col("object_path"))
+    placed = text.withColumn("piece", F.lit(0).cast("bigint"))
+    if any_large:
+        cut = (lines_with_record(text.join(large, "delivery_id", "left_semi"))
+               .withColumn("piece", F.floor(F.col("record_no") / file_lines)))
+        placed = placed.join(large, "delivery_id", "left_anti").unionByName(cut.select(*columns))
+    pieces = placed.select("ingestion_date", "object_path", "piece").where("piece > 0").distinct()
+    if stored is not None:
+        pieces = pieces.union(stored).distinct()
+    # A header may itself span lines: those of the first record.
+    first = text.where(F.col("line_no") < BLOCK_LINES)
+    headers = lines_with_record(first).where("record_no = 0").select(*text.columns)
+    before_all = F.col("line_no") - (1 << 40)
+    repeated = headers.join(pieces, ["ingestion_date", "object_path"]).withColumn("line_no", before_all)
+    name = F.when(F.col("piece") == 0, F.col("object_path")).otherwise(
+        F.concat("object_path", F.lit(PIECE_MARK), F.lpad(F.col("piece").cast("string"), 5, "0")))
+    return placed.unionByName(repeated.select(*columns)).withColumn("object", name)
+
+
+def _stored_pieces(text: DataFrame, lake: str) -> DataFrame | None:
+    """``ingestion_date, object_path, piece`` of further files in the lake; lists files without reading them."""
+    try:
+        files = text.sparkSession.read.format("binaryFile").load(f"{lake.rstrip('/')}/ingestion_date=*/object=*%23*/")
+    except AnalysisException:
+        return None
+    folder = F.regexp_extract("path", r"ingestion_date=([^/]+)/object=([^/]+)/", 1).cast("date")
+    name = F.url_decode(F.replace(F.regexp_extract("path", r"ingestion_date=([^/]+)/object=([^/]+)/", 2),
+                                  F.lit("+"), F.lit("%2B")))
+    return files.select(folder.alias("ingestion_date"), F.regexp_extract(name, r"^(.*)#\d+$", 1).alias("object_path"),
+                        F.regexp_extract(name, r"#(\d+)$", 1).cast("bigint").alias("piece"))
+
+
 # --- records -------------------------------------------------------------------
 
 def _quotes(line: Column) -> Column:
     return (F.length(line) - F.length(F.regexp_replace(line, '"', ""))).cast("long")
 
 
+def lines_with_record(lines: DataFrame, key: str = "delivery_id") -> DataFrame:
+    """``lines`` with ``record_no``, the number of the line where their record starts."""
+    single, multi = _by_record(lines, key)
+    columns = [*lines.columns, "record_no"]
+    return single.select(*columns).unionByName(multi.select(*columns))
+
+
 def assemble_records(lines: DataFrame, key: str = "delivery_id") -> DataFrame:
     """Group physical lines into CSV records.
 
@@ -115,6 +168,20 @@ def assemble_records(lines: DataFrame, key: str = "delivery_id") -> DataFrame:
     ``line_count`` and ``record_text`` (its lines joined by line breaks).
     """
     extra = [c for c in lines.columns if c not in (key, "line_no", "line")]
+    single, multi = _by_record(lines, key)
+    singles = single.select(key, *extra, "line_no", F.lit(1).cast("long").alias("line_count"),
+                            F.col("line").alias("record_text"))
+    multis = (multi.groupBy(key, F.col("record_no").alias("_first"))
+              .agg(*[F.first(c).alias(c) for c in extra],
+                   F.count(F.lit(1)).alias("line_count"),
+                   F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+              .select(key, *extra, F.col("_first").alias("line_no"), F.col("line_count").cast("long"),
+                      F.concat_ws("\n", F.col("_lines.line")).alias("record_text")))
+    return singles.unionByName(multis)
+
+
+def _by_record(lines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Lines that are a record each, and those of longer records, with ``record_no``."""
     base = (lines.withColumn("_q", _quotes(F.col("line")) % 2)
             .withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES)))
     # Level 1: quote parity and first record start of every block.
@@ -128,10 +195,8 @@ def assemble_records(lines: DataFrame, key: str = "delivery_id") -> DataFrame:
     marked = (base.join(blocks.select(key, "_block", "_carry"), [key, "_block"])
               .withColumn("_open_before", ((F.col("_carry") + F.col("_qb")) % 2) == 1)
               .withColumn("_open_after", ((F.col("_carry") + F.col("_qb") + F.col("_q")) % 2) == 1))
-    single = marked.where(~F.col("_open_before") & ~F.col("_open_after"))
+    single = marked.where(~F.col("_open_before") & ~F.col("_open_after")).withColumn("record_no", F.col("line_no"))
     multi = marked.where(F.col("_open_before") | F.col("_open_after"))
-    singles = single.select(key, *extra, "line_no", F.lit(1).cast("long").alias("line_count"),
-                            F.col("line").alias("record_text"))
     # Multi-line records: each line belongs to the latest start at or before
     # it.  A running max over the multi-line rows only (rare), again in two
     # levels so an unclosed quote cannot pull an object into one task.
@@ -142,14 +207,8 @@ def assemble_records(lines: DataFrame, key: str = "delivery_id") -> DataFrame:
     prior = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     last_start = last_start.withColumn("_prior_start", F.max("_bs").over(prior))
     owned = (starts.join(last_start.select(key, "_block", "_prior_start"), [key, "_block"])
-             .withColumn("_record", F.coalesce("_start_in_block", "_prior_start")))
-    multis = (owned.groupBy(key, F.col("_record").alias("line_no"))
-              .agg(*[F.first(c).alias(c) for c in extra],
-                   F.count(F.lit(1)).alias("line_count"),
-                   F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
-              .select(key, *extra, "line_no", F.col("line_count").cast("long"),
-                      F.concat_ws("\n", F.col("_lines.line")).alias("record_text")))
-    return singles.unionByName(multis)
+             .withColumn("record_no", F.coalesce("_start_in_block", "_prior_start")))
+    return single, owned
 
 
 def field_count(text: Column) -> Column:

@@ -74,6 +74,7 @@ ANALYSIS_CASES = [
     ("account_activity_sessions", VS.ACTIVITY_SESSIONS_SQL),
     ("near_repeat_payments", VS.NEAR_REPEATS_SQL),
     ("bank_volume_shifts", VS.VOLUME_SHIFTS_SQL),
+    ("scatter_gather_accounts", VS.GO_BETWEENS_SQL),
     ("settlement_reconciliation", US.SETTLEMENT_SQL),
     ("exchange_rate_breaks", US.RATE_BREAKS_SQL),
     ("pass_through_accounts", US.PASS_THROUGH_SQL),
@@ -112,6 +113,7 @@ def test_stream_matches_reference_sql(spark, warehouse, small_dir, odd_dir, whic
 
 MORE_CASES = [
     ("land_deliveries", AS.KEPT_LANDINGS_SQL),
+    ("account_statements", VS.ACCOUNT_STATEMENTS_SQL),
     ("settlement_netting", VS.SETTLEMENT_TRANSFERS_SQL),
     ("bank_volume_forecast", AS.SEND_FORECAST_SQL),
     ("flagged_exposure_hops", GS.EXPOSURE_HOPS_SQL),
