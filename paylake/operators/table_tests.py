@@ -68,15 +68,24 @@ def expression_false(df: DataFrame, expression: str) -> Column:
     """True where ``expression`` is false; NULL passes.
 
     Spark takes NaN as the greatest number, so it would pass a test for being
-    large enough.  Here a NaN is an unknown number instead: a row whose result
-    depends on it fails, wherever in the expression it stands.
+    large enough.  Here a comparison with a NaN is false, wherever in the
+    expression it stands: a row also fails if the expression is false with the NaN
+    at either end of the number line, or undecided without it.  A NaN does
+    differ from every number, so a test with ``<>`` may stay undecided.
     """
-    known = expression
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            known = re.sub(rf"(?i)(?<![\w.`]){re.escape(f.name)}(?![\w.(`])",
-                           f"nullif({f.name}, double('NaN'))", known)
-    return F.coalesce(~F.expr(known), F.expr(expression).isNotNull())
+    def instead_of_nan(value: str) -> Column:
+        text = expression
+        for f in df.schema.fields:
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+                text = re.sub(rf"(?i)(?<![\w.`]){re.escape(f.name)}(?![\w.(`])",
+                              f"if(isnan({f.name}), {value}, {f.name})", text)
+        return F.expr(text)
+
+    plain = F.expr(expression)
+    failing = [~plain, *(~instead_of_nan(f"double('{end}')") for end in ("-infinity", "infinity"))]
+    if not re.search("<>|!=", expression):
+        failing.append(instead_of_nan("null").isNull() & plain.isNotNull())
+    return reduce(Column.__or__, [F.coalesce(f, F.lit(False)) for f in failing])
 
 
 def test_expression(df: DataFrame, expression: str) -> DataFrame:
