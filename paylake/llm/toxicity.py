@@ -1,10 +1,11 @@
 """Toxic passages by maximum-scoring segments.
 
 Words and word beginnings get log-odds of toxic against other labelled texts,
-with a Dirichlet prior from their overall use, and the clearly toxic ones form
-a lexicon.  A text is then a row of scores: positive for lexicon words, a
-small loss for the others.  One linear pass finds every maximal segment.
-Their scores are compared with what the best segment of a harmless text of
+with a Dirichlet prior from their overall use.  A text is then a row of
+scores: positive for toxic words and negative for all others, the more so for
+words that toxic texts avoid.  A passage therefore ends where ordinary text
+goes on.  One linear pass finds every maximal segment.
+Their scores are compared with what the best segments of a harmless text of
 that length would reach by chance, which follows an extreme-value law, and
 what exceeds it is summed up.
 """
@@ -28,8 +29,9 @@ STEM = 4
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Scores of toxic words and of stems (ending in ``*``), the loss for any
-    other word, and the log odds of a toxic text before reading it."""
+    """Scores of words and of stems (ending in ``*``) whose use differs between
+    toxic and other texts, the loss for any other word, and the log odds of a
+    toxic text before reading it."""
 
     words: dict[str, float]
     loss: float
@@ -37,14 +39,18 @@ class Lexicon:
 
 
 def train_lexicon(docs: DataFrame, labels: DataFrame, *, rows: int = 50_000, prior: float = 50.0,
-                  certainty: float = 3.0, words: int = 20_000) -> Lexicon:
+                  certainty: float = 3.0, density: float = 0.4) -> Lexicon:
     """Learn from texts of ``docs`` whose ``doc_id`` is in ``labels`` (``toxic`` 0 or 1).
 
     At most ``rows`` labelled rows are used, picked by hash.  ``prior`` is the
-    weight of the Dirichlet prior in texts.  A word needs ``certainty``
-    standard errors of log-odds to enter, and at most ``words`` do.  Without
-    toxic examples the lexicon is empty.
+    weight of the Dirichlet prior in texts.  A word needs log-odds of
+    ``certainty`` standard errors to have a score of its own.  ``density`` is
+    the share of toxic words in a toxic passage: an ordinary word is rarer
+    there by that share, which is its loss.  Without toxic examples the lexicon
+    is empty.  A repeated label counts as toxic if any of its rows is, and a
+    repeated text counts each time.
     """
+    loss = math.log(1 - density)
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
@@ -58,23 +64,24 @@ def train_lexicon(docs: DataFrame, labels: DataFrame, *, rows: int = 50_000, pri
               .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")))
     total = counts.where(F.col("word") == "").first()
     if not total or not total["toxic"] or total["toxic"] == total["all"]:
-        return Lexicon({}, -0.01, math.log(0.01))
+        return Lexicon({}, loss, math.log(0.01))
     toxic, clean = float(total["toxic"]), float(total["all"] - total["toxic"])
     share = F.col("all") / (toxic + clean) * prior
     hits, misses = F.col("toxic") + share, F.col("all") - F.col("toxic") + share
     odds = F.log(hits / (toxic + prior - hits)) - F.log(misses / (clean + prior - misses))
-    best = (counts.where((F.col("toxic") > 1) & (F.col("word") != ""))
-            .select("word", odds.alias("odds"), F.sqrt(1 / hits + 1 / misses).alias("error"))
-            .where((F.col("odds") > 1) & (F.col("odds") > certainty * F.col("error")))
-            .orderBy(F.desc(F.col("odds") / F.col("error")), "word").limit(words).collect())
-    return Lexicon({r["word"]: r["odds"] for r in best}, -0.01, math.log(toxic / clean))
+    certain = (counts.where(F.col("word") != "")
+               .select("word", "toxic", odds.alias("odds"), F.sqrt(1 / hits + 1 / misses).alias("error"))
+               .where(F.abs("odds") > certainty * F.col("error")))
+    scored = certain.where((F.col("odds") < 0) | ((F.col("odds") > 1) & (F.col("toxic") > 1))).collect()
+    return Lexicon({r["word"]: r["odds"] if r["odds"] > 0 else loss + r["odds"] for r in scored},
+                   loss, math.log(toxic / clean))
 
 
 def maximal_segments(scores: list[tuple[int, float]], loss: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) of a row of scores.
 
-    ``scores`` holds the places and values of positive scores; every place
-    between them scores ``loss``.  Each segment is merged with earlier ones at
+    ``scores`` holds places and their values; every place between them scores
+    ``loss``, which is negative.  Each segment is merged with earlier ones at
     most once, so time is linear.
     """
     kept: list[tuple[int, int, float, float, int]] = []  # start, end, sums before and after, earlier
@@ -82,6 +89,8 @@ def maximal_segments(scores: list[tuple[int, float]], loss: float) -> list[tuple
     for place, score in scores:
         before = total + loss * (place - at)
         total, at = before + score, place + 1
+        if score <= 0:
+            continue
         start, left = place, before
         earlier = len(kept) - 1
         while True:
@@ -109,32 +118,38 @@ def toxic_segments(text: str, lexicon: Lexicon) -> tuple[list[tuple[int, int, fl
     return maximal_segments(found, lexicon.loss), len(words)
 
 
-def toxicity(segments: list[tuple[int, int, float]], words: int, prior: float,
-             chance: float = 0.1) -> float:
-    """Probability that a text is toxic, from its segments.
+def beyond_chance(segments: list[tuple[int, int, float]], words: int,
+                  chance: float = 0.05) -> list[tuple[int, int, float]]:
+    """Segments better than harmless text would reach, with their excess, in text order.
 
     Log-odds scores have an extreme-value law with scale 1: among ``words``
-    places, a harmless text reaches about ``log(chance * words)`` by luck.
-    Only what segments score beyond that counts.
+    places, luck alone gives about ``chance * words / exp(s)`` segments of
+    score ``s`` or more.  The best segment is therefore compared with
+    ``log(chance * words)``, the second with half of those places, and so on.
     """
-    luck = math.log(max(1.0, chance * words))
-    excess = sum(max(0.0, score - luck) for _, _, score in segments)
-    return 1 / (1 + math.exp(-max(-50.0, min(50.0, excess + prior))))
+    ranked = sorted(segments, key=lambda segment: (-segment[2], segment[0]))
+    return sorted((first, end, score - luck) for rank, (first, end, score) in enumerate(ranked, 1)
+                  if score > (luck := math.log(max(1.0, chance * words / rank))))
+
+
+def toxicity(passages: list[tuple[int, int, float]], prior: float) -> float:
+    """Probability that a text is toxic, from what its passages exceed chance by."""
+    odds = sum(excess for _, _, excess in passages) + prior
+    return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id, score, passages`` for every row: the probability, and the word
-    ranges of all segments beyond chance.  Null and empty texts get the prior."""
+    ranges of all segments beyond chance.  Null and empty texts get the prior.
+    Repeated rows are each scored alike."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            scores, passages = [], []
-            for text in texts(batch):
-                segments, words = toxic_segments(text, lexicon)
-                luck = math.log(max(1.0, 0.1 * words))
-                scores.append(toxicity(segments, words, lexicon.prior))
-                passages.append([{"first": a, "last": b - 1} for a, b, s in segments if s > luck])
+            found = [beyond_chance(*toxic_segments(text, lexicon)) for text in texts(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(passages, SPANS)],
+                [batch.column("doc_id"),
+                 pa.array([toxicity(passages, lexicon.prior) for passages in found], pa.float64()),
+                 pa.array([[{"first": a, "last": b - 1} for a, b, _ in passages] for passages in found],
+                          SPANS)],
                 ["doc_id", "score", "passages"])
 
     return docs.select("doc_id", "text").mapInArrow(
