@@ -14,8 +14,10 @@ from paylake import jobs
 from paylake.operators import analysis as A
 from paylake.operators import marts_sql as MS
 from paylake.operators import scoring as R
+from paylake.operators.skew import attach_per_key
 from tests.compare import duck
 from tests.conftest import data_root
+from tests.test_activity import fact as fact_from, payment
 
 
 def test_kth_smallest_on_a_hot_key(spark):
@@ -63,6 +65,36 @@ def test_anomaly_scores_cover_every_payment(spark, small_dir):
     assert 0.0 <= bounds[0] <= bounds[1] < 1.0
 
 
+def test_unusual_payments_of_long_and_short_histories_rank_first(spark):
+    # made-up payments: a busy account holds a third of all rows
+    rng = random.Random(4)
+    rows = [payment(60 * (24 * i + 10), "busy" if i % 3 == 0 else f"a{i % 40}", f"r{i % 7}", rng.uniform(90, 110))
+            for i in range(600)]
+    rows += [payment(60 * 34, "busy", "r1", 90_000.0),   # far above the account's usual amount
+             payment(60 * 34, "once", "r1", 90_000.0),   # the only payment of its account
+             payment(60 * 26, "a5", "r5", 100.0),        # usual amount, at two in the morning
+             payment(60 * 34, None, "r1", None, banks=(None, "2"))]
+    scores = R.payment_anomaly_scores(fact_from(spark, rows)).collect()
+    assert len(scores) == len(rows)
+    ranked = sorted(scores, key=lambda r: -r.anomaly_score)
+    assert {(r.from_account, r.amount_paid) for r in ranked[:2]} == {("busy", 90_000.0), ("once", 90_000.0)}
+    assert (ranked[2].from_account, ranked[2].transaction_ts.hour) == ("a5", 2)
+    assert all(0 <= r.anomaly_score < 1 for r in scores)
+    assert R.payment_anomaly_scores(fact(spark, rows).limit(0)).count() == 0
+
+
+def test_attached_values_equal_a_plain_left_join(spark):
+    rows = spark.createDataFrame(
+        [(i, None if i % 11 == 0 else "hot" if i % 3 else f"k{i % 200}", i % 2) for i in range(900)],
+        "i int, k string, side int")
+    sizes = rows.where("k IS NOT NULL AND k <> 'k3'").groupBy("k", "side").agg(F.count("*").alias("n"))
+    got = attach_per_key(rows, sizes, ["k", "side"], "n", share=10)
+    assert got.columns == ["i", "k", "side", "n"]
+    plain = rows.join(sizes, ["k", "side"], "left").select(*got.columns)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == sorted(
+        map(tuple, plain.collect()), key=lambda r: r[0])
+
+
 def test_forecast_is_same_weekday_average(spark, small_dir):
     rows = duck(small_dir).execute(f"""
         WITH fact AS ({MS.PAYMENT_FACT_SQL})
