@@ -104,6 +104,14 @@ def fact_transactions_build(spark: SparkSession, data_dir: str,
     return sinks.read_fact(spark, path)
 
 
+def fact_by_either_bank(spark: SparkSession, data_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
+    """The fact stored for analysts who filter by sending or by receiving bank."""
+    path = warehouse_for(spark, data_dir, "fact_by_either_bank", warehouse) + "/fact_transactions"
+    sinks.write_fact_by_either_bank(fact_of(spark, data_dir), path)
+    return sinks.read_fact(spark, path)
+
+
 def dim_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.dim_bank(staging_of(spark, data_dir))
 

@@ -12,8 +12,11 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.functions.schemas import FACT_CLUSTER_COLUMNS, FACT_COLUMNS
+from paylake.operators.skew import attach_per_key
+from paylake.sources.tables import materialize
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -71,6 +74,39 @@ def write_fact(df: DataFrame, path: str, replace: str = "all",
         raise ValueError(f"unknown replace mode {replace!r}")
 
 
+def write_fact_by_either_bank(df: DataFrame, path: str, files: int | None = None, bits: int = 6) -> None:
+    """Store fact rows so that a filter by sending or by receiving bank skips most files.
+
+    Sorting by sender first leaves every receiver in every file.  Here the
+    banks are cut into ``2 ** bits`` ranges of their codes, and each date is
+    ordered by the interleaved bits of the two ranges, which keeps both sides
+    together.  ``files`` is the number of write tasks; adaptive execution
+    picks it if not given.  Equal bank pairs are ordered by key, so a busy
+    pair spreads over several files.
+    """
+    sides = [df.where(F.col(bank).isNotNull()).groupBy(F.col(bank).alias("bank"))
+             .agg(F.count(F.lit(1)).alias(count), F.lit(0).cast("bigint").alias(other))
+             for bank, count, other in (("from_bank", "sent", "received"), ("to_bank", "received", "sent"))]
+    banks = (sides[0].unionByName(sides[1]).groupBy("bank")
+             .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received")))
+    ranges = materialize(banks.repartitionByRange(2 ** bits, "bank")
+                         .withColumn("range", F.spark_partition_id()))
+    rows = df.select(*FACT_COLUMNS)
+    for bank, count, name in (("from_bank", "sent", "_sender"), ("to_bank", "received", "_receiver")):
+        side = ranges.select(F.col("bank").alias(bank), count, F.col("range").alias(name))
+        rows = attach_per_key(rows, side, [bank], count).drop(count)
+    place = F.lit(0)
+    for bit in range(bits):
+        for name, shift in (("_receiver", bit), ("_sender", bit + 1)):
+            own = F.coalesce(name, F.lit(0)).bitwiseAND(1 << bit)
+            place = place.bitwiseOR(F.shiftleft(own, shift))
+    order = ["transaction_date", "_place", *FACT_CLUSTER_COLUMNS, "transaction_id"]
+    placed = rows.withColumn("_place", place)
+    dealt = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
+    _publish(dealt.sortWithinPartitions(*order).select(*FACT_COLUMNS).write.partitionBy("transaction_date"),
+             df.sparkSession, path)
+
+
 def write_dated(df: DataFrame, path: str, replace: str = "all") -> None:
     """Store a report partitioned by ``transaction_date``: all of it, or with
     ``replace="dates"`` only the dates in ``df``."""
