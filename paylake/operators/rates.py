@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from paylake.functions import columns as C
 from paylake.functions.schemas import FACT_COLUMNS
+from paylake.sources.tables import materialize
 
+# A rate takes about 100 bytes of memory; a century of 10 currencies has fewer.
+FEW_RATES = 500_000
 USD_COLUMNS = ["amount_paid_usd", "amount_received_usd", "value_tier_usd"]
 
 
@@ -39,8 +42,14 @@ def rates_in_force(fact: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def with_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
-    """Fact rows with ``paid_rate`` and ``received_rate``, NULL where none is listed."""
-    known = rates_in_force(fact, rates)
+    """Fact rows with ``paid_rate`` and ``received_rate``, NULL where none is listed.
+
+    The rates in force are stored first.  Up to ``FEW_RATES`` of them are sent to
+    every task, so that payments stay where they are.
+    """
+    known = materialize(rates_in_force(fact, rates))
+    if known.count() <= FEW_RATES:
+        known = F.broadcast(known)
     for currency, name in (("payment_currency", "paid_rate"), ("receiving_currency", "received_rate")):
         side = known.select(F.col("currency_code").alias(currency),
                             F.col("day").alias("transaction_date"), F.col("rate").alias(name))
