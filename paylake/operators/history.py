@@ -20,15 +20,16 @@ def payment_version_history(loaded: DataFrame, landed: DataFrame) -> DataFrame:
     latest landed one, else the greatest loaded one.  A row equal to the one
     before it starts no version.
     """
-    row = F.struct(*FACT_COLUMNS)
-    order = F.struct("landed_at", "line_no", row)
     none = {"landed_at": F.lit(None).cast("timestamp"), "line_no": F.lit(None).cast("bigint")}
-    rows = loaded.withColumns(none).unionByName(landed.select(*loaded.columns, "landed_at", "line_no"))
-    daily = rows.groupBy("transaction_id", "ingestion_date").agg(F.max_by(row, order).alias("row"))
-    dates = Window.partitionBy("transaction_id").orderBy("ingestion_date")
-    starts = (daily.withColumn("earlier", F.lag("row").over(dates))
-              .where(~F.col("row").eqNullSafe(F.col("earlier"))))
-    return starts.select("row.*", F.col("ingestion_date").alias("valid_from"),
+    rows = (loaded.withColumns(none).unionByName(landed.select(*loaded.columns, "landed_at", "line_no"))
+            .repartition("transaction_id"))
+    date, row = F.struct("ingestion_date"), F.struct(*FACT_COLUMNS)
+    one = Window.partitionBy("transaction_id")
+    order = one.orderBy("ingestion_date", "landed_at", "line_no", *FACT_COLUMNS[1:])
+    daily = rows.withColumn("next", F.lead(date).over(order)).where(~date.eqNullSafe(F.col("next")))
+    dates = one.orderBy("ingestion_date")
+    starts = daily.withColumn("earlier", F.lag(row).over(dates)).where(~row.eqNullSafe(F.col("earlier")))
+    return starts.select(*FACT_COLUMNS, F.col("ingestion_date").alias("valid_from"),
                          F.lead("ingestion_date").over(dates).alias("valid_to"))
 
 
