@@ -17,6 +17,7 @@ from paylake.functions.schemas import FACT_COLUMNS
 from paylake.operators import cycles as Y
 from paylake.operators import drift as D
 from paylake.operators import history as H
+from paylake.operators import rates as U
 from tests.test_activity import START, fact, payment
 
 DAY = START.date()
@@ -93,3 +94,31 @@ def test_cents_sent_as_dollars_are_flagged(spark):
             share = lambda values, x: sum(v <= x for v in values) / len(values)
             assert math.isclose(r["distance"], max(abs(share(new, x) - share(old, x)) for x in new + old), abs_tol=1e-12)
             assert math.isclose(r["median_ratio"], new[(len(new) - 1) // 2] / old[(len(old) - 1) // 2])
+
+
+def test_statements_add_up_for_busy_and_other_accounts_alike(spark):
+    rnd = random.Random(6)
+    rows = [payment(rnd.randrange(4 * 1440), rnd.choice("AB"), rnd.choice("BCD"), round(rnd.uniform(1, 99), 2),
+                    currency=rnd.choice(["USD", None])) for _ in range(300)]
+    payments = fact(spark, rows + rows[:40])
+    whole, by_day = (sorted(map(repr, H.account_statements(payments, share=share).collect())) for share in (1, 10**6))
+    assert whole == by_day and len(whole) == 2 * len(set(rows))
+
+
+def exchanges(table):
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
+
+
+def test_payments_are_moved_once_for_statements_and_versions(spark):
+    loaded = fact(spark, [payment(n, landed=day(1)) for n in range(5)], ("ingestion_date",))
+    landed = loaded.withColumn("landed_at", F.lit(START)).withColumn("line_no", F.lit(1).cast("bigint"))
+    assert exchanges(H.payment_version_history(loaded, landed)) == 1
+    assert exchanges(H.by_account(H.account_statements(loaded, share=1))) == 1
+
+
+def test_payments_stay_where_they_are_when_rates_are_looked_up(spark):
+    rates = spark.createDataFrame([("USD", day(0), 1.0)], "currency_code string, rate_date date, usd_per_unit double")
+    rated = U.with_rates(fact(spark, [payment(), payment(currency="EUR")]), rates)
+    assert exchanges(rated) == 0
+    assert {(r["payment_currency"], r["paid_rate"]) for r in rated.collect()} == {("USD", 1.0), ("EUR", None)}
