@@ -8,7 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylake.functions import columns as C
 from paylake.functions.schemas import FACT_COLUMNS
+from paylake.sources.tables import materialize
 
 QUIET_HOURS = 24
 
@@ -47,18 +49,38 @@ REPEAT_MINUTES = 30
 LOG_STEP = 0.0102
 
 
+def with_near_neighbours(payments: DataFrame, accounts: list[str]) -> DataFrame:
+    """Payments with another of the same ``accounts`` at most 30 minutes away.
+
+    Neighbours are looked up within a day.  Payments so near to its start or end
+    that one may lie in the next day all stay.
+    """
+    seconds, near, day = F.unix_seconds("transaction_ts"), 60 * REPEAT_MINUTES, 24 * 60 * 60
+    times = Window.partitionBy(*accounts, "day").orderBy("transaction_ts")
+    gap = lambda one, other: F.coalesce(F.unix_seconds(other) - F.unix_seconds(one) <= near, F.lit(False))
+    into_day = F.pmod(seconds, F.lit(day))
+    return (payments.withColumn("day", F.floor(seconds / day))
+            .withColumns({"before": F.lag("transaction_ts").over(times), "after": F.lead("transaction_ts").over(times)})
+            .where(gap("before", "transaction_ts") | gap("transaction_ts", "after")
+                   | (into_day <= near) | (into_day >= day - near))
+            .drop("day", "before", "after"))
+
+
 def near_repeat_payments(fact: DataFrame) -> DataFrame:
     """Payments that repeat an earlier one: same accounts and currency, at most 30
     minutes later, and amounts within 1% of the larger.
 
-    Rows with the same key and currency are one payment.  Payments meet only
-    others of the same half hour and amount step, or of adjacent ones, so a busy
-    pair of accounts is spread over many groups.
+    Rows with the same key and currency are one payment.  Most payments have no
+    other near them in time, and are left out before any are compared.  The rest
+    meet only others of the same half hour and amount step, or of adjacent ones,
+    so a busy pair of accounts is spread over many groups.
     """
     accounts = ["from_account", "to_account", "payment_currency"]
     amount = F.col("amount_paid")
-    payments = (fact.where(F.col("from_account").isNotNull() & F.col("to_account").isNotNull()
-                           & F.col("payment_currency").isNotNull() & (amount > 0) & (amount < float("inf")))
+    valid = fact.where(F.col("from_account").isNotNull() & F.col("to_account").isNotNull()
+                       & F.col("payment_currency").isNotNull() & (amount > 0) & (amount < float("inf")))
+    payments = (materialize(with_near_neighbours(
+                    valid.select("transaction_id", "transaction_ts", *accounts, "amount_paid"), accounts))
                 .groupBy("transaction_id", "transaction_ts", *accounts)
                 .agg(F.min("amount_paid").alias("amount_paid"))
                 .withColumn("exact", F.expr("try_cast(amount_paid as decimal(38,6))"))
