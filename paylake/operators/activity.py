@@ -18,16 +18,20 @@ QUIET_HOURS = 24
 def account_activity_sessions(fact: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataFrame:
     """Spells of activity per account, parted by more than ``quiet_hours`` without payments.
 
-    Rows equal in every column count once.  Payments are first added up per
-    account and time, so a busy account has one row a moment.
+    Rows equal in every column count once.  They are told by two digests, so only
+    those are moved and sorted, not the whole rows.  Payments are first added up
+    per account and time, so a busy account has one row a moment.
     """
-    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    sides = F.array(
-        F.struct(F.col("from_account").alias("account"), one.alias("sent"), none.alias("received")),
-        F.struct(F.col("to_account").alias("account"), none.alias("sent"), one.alias("received")))
-    moments = (fact.select(*FACT_COLUMNS).distinct().select("transaction_ts", F.inline(sides))
-               .where("account is not null").groupBy("account", "transaction_ts")
-               .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received")))
+    sides = F.array(F.struct(F.col("from_account").alias("account"), F.lit(True).alias("sends")),
+                    F.struct(F.col("to_account").alias("account"), F.lit(False).alias("sends")))
+    entries = (fact.select("transaction_ts", C.row_digest(FACT_COLUMNS).alias("digest"),
+                           C.row_digest(FACT_COLUMNS, salt=1).alias("digest2"), F.inline(sides))
+               .where("account is not null").repartition("account", "transaction_ts"))
+    moment = Window.partitionBy("account", "transaction_ts").orderBy("sends", "digest", "digest2")
+    same = F.struct("sends", "digest", "digest2")
+    first = entries.withColumn("first", ~same.eqNullSafe(F.lag(same).over(moment))).where("first")
+    moments = first.groupBy("account", "transaction_ts").agg(
+        F.count_if("sends").alias("sent"), F.count_if(~F.col("sends")).alias("received"))
     times = Window.partitionBy("account").orderBy("transaction_ts")
     earlier = F.lag("transaction_ts").over(times)
     begins = earlier.isNull() | (F.col("transaction_ts") > earlier + F.expr(f"INTERVAL {quiet_hours} HOURS"))

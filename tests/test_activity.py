@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import os
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -232,3 +233,20 @@ def test_a_failed_gate_raises_after_saving_its_report(spark, warehouse):
 def test_a_nan_fails_whatever_depends_on_it(spark, expression, failing):
     rows = spark.createDataFrame([(1.0, 1), (float("nan"), 2), (None, 1), (-5.0, 1)], "a double, b int")
     assert TT.test_expression(rows, expression).count() == failing
+
+
+def test_payments_without_a_neighbour_are_not_compared(spark):
+    late = 24 * 60 - 10  # the next payment comes after midnight
+    rows = [payment(600), payment(625), payment(900), payment(600, "C"), payment(late, "D"), payment(late + 20, "D")]
+    left = V.with_near_neighbours(fact(spark, rows), ["from_account", "to_account", "payment_currency"])
+    assert sorted((r["from_account"], r["transaction_hour"]) for r in left.collect()) == [
+        ("A", 10), ("A", 10), ("D", 0), ("D", 23)]
+    assert V.near_repeat_payments(fact(spark, rows)).count() == 2
+
+
+def test_sessions_move_digests_and_not_whole_rows(spark):
+    rows = [payment(0, banks=("1", None)), payment(0, banks=(None, "1")), payment(0, banks=("1", None))]
+    sessions = V.account_activity_sessions(fact(spark, rows))
+    assert {(r["account"], r["sent_count"]) for r in sessions.collect()} == {("A", 2), ("B", 0)}
+    plan = sessions._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^]]*payment_format", plan)
