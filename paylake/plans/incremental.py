@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paylake.functions import columns as C
 from paylake.functions.schemas import FACT_COLUMNS
 from paylake.sources import sinks
 from paylake.sources.tables import has_parquet_data, materialize, try_read_parquet
@@ -35,6 +36,9 @@ from paylake.sources.tables import has_parquet_data, materialize, try_read_parqu
 # columns and never show it.
 BATCH_COLUMN = "_landing"
 
+# Up to this many changed rows, some 50 MB, are sent to every task of a merge.
+FEW_CHANGES = 200_000
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("landing", T.StringType()),
     T.StructField("ingestion_date", T.DateType()),
@@ -138,36 +142,35 @@ def merge_upsert(spark: SparkSession, fact_path: str, delta: DataFrame, order: l
     if not dates:
         return {"changed": 0, "inserted": 0}
     target = sinks.read_fact(spark, fact_path).where(F.col("transaction_date").isin(dates))
-    w = winners.select("transaction_id", F.struct(*[c for c in FACT_COLUMNS
-                                                    if c != "transaction_id"]).alias("_w"))
-    joined = target.join(w, "transaction_id", "left")
-    same = None
-    for c in FACT_COLUMNS:
-        if c == "transaction_id":
-            continue
-        eq = F.col(c).eqNullSafe(F.col(f"_w.{c}"))
-        same = eq if same is None else same & eq
-    flagged = joined.withColumn("_changed", F.col("_w").isNotNull() & ~same)
-    merged = flagged.select(
-        "transaction_id",
-        *[F.when(F.col("_w").isNotNull(), F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c)
-          for c in FACT_COLUMNS if c != "transaction_id"],
-        "_changed", F.lit(False).alias("_new"))
-    inserted = (winners.join(target.select("transaction_id").distinct(), "transaction_id",
-                             "left_anti")
-                .withColumn("_changed", F.lit(True)).withColumn("_new", F.lit(True)))
-    # Materialized before any write: the rows below were read from the very
-    # partitions that are about to be replaced.
-    candidate = _materialize(merged.unionByName(inserted))
-    stats = candidate.agg(F.count_if(F.col("_changed") & ~F.col("_new")).alias("changed"),
-                          F.count_if(F.col("_new")).alias("inserted")).first()
-    touched = _dates(candidate.where(F.col("_changed")))
+    digests = [C.row_digest(FACT_COLUMNS, salt).alias(f"_d{salt}") for salt in (0, 1)]
+    stored = target.select("transaction_id", F.struct(*digests).alias("_stored"))
+    changes = _materialize(
+        winners.select("transaction_id", "transaction_date", F.struct(*digests).alias("_landed"))
+        .join(stored, "transaction_id", "left").where(~F.col("_landed").eqNullSafe(F.col("_stored")))
+        .groupBy("transaction_id", "transaction_date").agg(F.count("_stored").alias("_changed")))
+    stats = changes.agg(F.sum("_changed").alias("changed"), F.count_if(F.col("_changed") == 0).alias("inserted")).first()
+    touched = _dates(changes)
     if touched:
         if before_write:
             before_write(touched)
-        sinks.write_fact(candidate.where(F.col("transaction_date").isin(touched)),
-                         fact_path, replace="dates")
-    return {"changed": int(stats["changed"]), "inserted": int(stats["inserted"])}
+        # The rows are read before the write puts new files in place of theirs.
+        sinks.write_fact(_merged(target.where(F.col("transaction_date").isin(touched)), winners, changes,
+                                 few=(stats["changed"] or 0) <= FEW_CHANGES), fact_path, replace="dates")
+    return {"changed": int(stats["changed"] or 0), "inserted": int(stats["inserted"])}
+
+
+def _merged(target: DataFrame, winners: DataFrame, changes: DataFrame, few: bool) -> DataFrame:
+    """``target`` with the winners of changed keys in place of their rows, and the new winners.
+
+    When changed keys are ``few``, they are broadcast and ``target`` stays where it is.
+    """
+    values = [c for c in FACT_COLUMNS if c != "transaction_id"]
+    named = winners.join(changes.select("transaction_id", "_changed"), "transaction_id")
+    replaced = named.where("_changed > 0").select("transaction_id", F.struct(*values).alias("_w"))
+    replaced = F.broadcast(replaced) if few else replaced
+    merged = target.join(replaced, "transaction_id", "left").select("transaction_id", *[
+        F.when(F.col("_w").isNotNull(), F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c) for c in values])
+    return merged.unionByName(named.where("_changed = 0").select(*FACT_COLUMNS))
 
 
 # --- high-water mark refresh ----------------------------------------------------------
