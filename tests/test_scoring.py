@@ -80,7 +80,7 @@ def test_unusual_payments_of_long_and_short_histories_rank_first(spark):
     assert {(r.from_account, r.amount_paid) for r in ranked[:2]} == {("busy", 90_000.0), ("once", 90_000.0)}
     assert (ranked[2].from_account, ranked[2].transaction_ts.hour) == ("a5", 2)
     assert all(0 <= r.anomaly_score < 1 for r in scores)
-    assert R.payment_anomaly_scores(fact(spark, rows).limit(0)).count() == 0
+    assert R.payment_anomaly_scores(fact_from(spark, rows).limit(0)).count() == 0
 
 
 def test_attached_values_equal_a_plain_left_join(spark):
@@ -88,11 +88,13 @@ def test_attached_values_equal_a_plain_left_join(spark):
         [(i, None if i % 11 == 0 else "hot" if i % 3 else f"k{i % 200}", i % 2) for i in range(900)],
         "i int, k string, side int")
     sizes = rows.where("k IS NOT NULL AND k <> 'k3'").groupBy("k", "side").agg(F.count("*").alias("n"))
-    got = attach_per_key(rows, sizes, ["k", "side"], "n", share=10)
-    assert got.columns == ["i", "k", "side", "n"]
-    plain = rows.join(sizes, ["k", "side"], "left").select(*got.columns)
-    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == sorted(
-        map(tuple, plain.collect()), key=lambda r: r[0])
+    for few in (0, 500_000):
+        got = attach_per_key(rows, sizes, ["k", "side"], "n", share=10, few=few)
+        assert got.columns == ["i", "k", "side", "n"]
+        assert got._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == (1 if few else 2)
+        plain = rows.join(sizes, ["k", "side"], "left").select(*got.columns)
+        assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == sorted(
+            map(tuple, plain.collect()), key=lambda r: r[0])
 
 
 def test_forecast_is_same_weekday_average(spark, small_dir):
