@@ -1,11 +1,11 @@
 """Money that returns to its sender within a few payments and days.
 
 A cycle is a chain of payments, each sent later than the one before and by the
-account that one paid, whose last payment reaches the first sender.  The search
-starts from newly landed payments only and follows the chain both ways.  Of all
-chains between the same ends only the ones no other can beat are kept: forward
-the shortest to each payment, backward the latest start for each account and
-length.  Both halves meet at the account that closes the cycle.
+account that one paid, whose last payment reaches the first sender.  Few
+payments start one.  These are found first: a cycle is two chains of half its
+length that meet, and of all half chains from one payment to one account only
+the earliest to arrive matters.  Full chains are then followed from the starts
+alone.
 """
 
 from __future__ import annotations
@@ -21,43 +21,66 @@ from paylake.sources.tables import materialize
 def closing_payments(new: DataFrame, payments: DataFrame, longest: int = 7, hours: int = 168) -> DataFrame:
     """``transaction_id, alert_date, cycle_length`` of payments that close a cycle.
 
-    Both inputs have one row per ``transaction_id`` with ``transaction_ts``,
-    ``from_account``, ``to_account`` and ``landed``, the date it first landed.
-    ``payments`` includes ``new``.  Only cycles with a new payment are found.  A
-    cycle is complete when its last payment has landed, so the search follows
-    payments landed no later than the one it starts from.  Of a payment's cycles
+    Both inputs have ``transaction_id``, ``transaction_ts``, ``from_account``,
+    ``to_account`` and ``landed``, a date on which the payment landed; repeated
+    rows change nothing.  ``payments`` includes ``new``.  Every cycle with a new
+    payment is found; others are when they lie near a new payment in time.  A
+    cycle is complete when its last payment has landed.  Of a payment's cycles
     the first complete one counts, then the shortest.
     """
     span = F.expr(f"INTERVAL {hours} HOURS")
-    edges = payments.select(F.col("transaction_id").alias("id"), F.col("transaction_ts").alias("ts"),
-                            "from_account", "to_account", F.col("landed").alias("edge_landed"))
-    seeds = new.select(F.col("transaction_id").alias("seed"), "landed", F.col("transaction_ts").alias("seed_ts"),
-                       "from_account", "to_account")
-    after = [seeds.select("seed", "landed", "seed_ts", F.col("to_account").alias("account"),
-                          F.col("seed_ts").alias("end"), F.col("seed").alias("last"), F.lit(0).alias("later"))]
-    before = [seeds.select("seed", "landed", "seed_ts", F.col("from_account").alias("account"),
-                           F.col("seed_ts").alias("start"), F.lit(0).alias("earlier"))]
-    for step in range(1, longest):
+    first, last = new.agg(F.min("transaction_ts"), F.max("transaction_ts")).first()
+    near = payments.where(F.col("transaction_ts").between(F.lit(first) - span, F.lit(last) + span))
+    edges = near.select(F.col("transaction_id").alias("id"), F.col("transaction_ts").alias("ts"),
+                        "from_account", "to_account", F.col("landed").alias("edge_landed"))
+    starts = materialize(cycle_starts(near, longest, hours))
+    begun = edges.join(starts, (F.xxhash64("from_account") == F.col("sender_hash")) & (F.col("ts") == F.col("start")))
+    reached = [F.col("to_account").alias("account"), F.col("ts").alias("end"), F.col("id").alias("last")]
+    chains = [materialize(begun.groupBy(F.col("from_account").alias("sender"), "start", *reached)
+                          .agg(F.min("edge_landed").alias("complete")))]
+    for _ in range(1, longest):
         on = ((F.col("account") == F.col("from_account")) & (F.col("ts") > F.col("end"))
-              & (F.col("ts") <= F.col("seed_ts") + span) & (F.col("edge_landed") <= F.col("landed")))
-        after.append(materialize(after[-1].join(edges, on).select(
-            "seed", "landed", "seed_ts", F.col("to_account").alias("account"), F.col("ts").alias("end"),
-            F.col("id").alias("last"), F.lit(step).alias("later")).dropDuplicates(["seed", "last"])))
-        on = ((F.col("account") == F.col("to_account")) & (F.col("ts") < F.col("start"))
-              & (F.col("ts") >= F.col("seed_ts") - span) & (F.col("edge_landed") <= F.col("landed")))
-        before.append(materialize(before[-1].join(edges, on)
-                                  .groupBy("seed", "landed", "seed_ts", F.col("from_account").alias("account"))
-                                  .agg(F.max("ts").alias("start")).withColumn("earlier", F.lit(step))))
-    ends, starts = reduce(DataFrame.unionByName, after), reduce(DataFrame.unionByName, before)
-    length = (F.col("later") + F.col("earlier") + 1).cast("bigint")
-    met = (ends.join(starts.select("seed", "account", "start", "earlier"), ["seed", "account"])
-           .where((F.col("end") <= F.col("start") + span) & (length <= longest)))
-    return (met.groupBy(F.col("last").alias("transaction_id"))
-            .agg(F.min(F.struct("landed", length.alias("length"))).alias("cycle"))
-            .select("transaction_id", F.col("cycle.landed").alias("alert_date"),
+              & (F.col("ts") <= F.col("start") + span))
+        followed = edges.join(chains[-1], on).select(
+            "sender", "start", *reached, F.greatest("complete", "edge_landed").alias("complete"))
+        chains.append(materialize(followed.groupBy("sender", "start", "account", "end", "last")
+                                  .agg(F.min("complete").alias("complete"))))
+    closed = reduce(DataFrame.unionByName, [
+        chain.where("account = sender").select("last", F.struct("complete", F.lit(length).cast("bigint").alias("length"))
+                                               .alias("cycle"))
+        for length, chain in enumerate(chains, 1) if length > 1])
+    return (closed.groupBy(F.col("last").alias("transaction_id")).agg(F.min("cycle").alias("cycle"))
+            .select("transaction_id", F.col("cycle.complete").alias("alert_date"),
                     F.col("cycle.length").alias("cycle_length")))
 
 
+def cycle_starts(payments: DataFrame, longest: int, hours: int) -> DataFrame:
+    """``sender_hash, start`` of all payments that start a cycle.
+
+    Accounts are compared by their hashes, so a few others may be among them.
+    """
+    span = F.expr(f"INTERVAL {hours} HOURS")
+    sent = payments.select(F.xxhash64("from_account").alias("payer"), F.xxhash64("to_account").alias("payee"),
+                           F.col("transaction_ts").alias("ts"))
+    # Of an account's payments to another, a chain takes the first after it arrives.
+    onward = sent.repartition("payer").groupBy("payer", "payee").agg(F.collect_set("ts").alias("times"))
+    halves = [sent.select(F.col("payer").alias("sender"), F.col("payee").alias("account"),
+                          F.col("ts").alias("start"), F.col("ts").alias("end"))]
+    for _ in range(1, (longest + 1) // 2):
+        following = F.array_min(F.filter("times", lambda ts: ts > F.col("end")))
+        step = (halves[-1].join(onward, F.col("account") == F.col("payer"))
+                .select("sender", F.col("payee").alias("account"), "start", following.alias("end"))
+                .where(F.col("end") <= F.col("start") + span))
+        halves.append(step.repartition("account").groupBy("account", "sender", "start").agg(F.min("end").alias("end"))
+                      .select("sender", "account", "start", "end"))
+    there = reduce(DataFrame.unionByName, halves)
+    back = reduce(DataFrame.unionByName, halves[:longest // 2]).select(
+        F.col("sender").alias("turn"), F.col("account").alias("home"), F.col("start").alias("left"), F.col("end").alias("back"))
+    met = ((F.col("sender") == F.col("home")) & (F.col("account") == F.col("turn"))
+           & (F.col("left") > F.col("end")) & (F.col("back") <= F.col("start") + span))
+    return there.join(back, met, "left_semi").select(F.col("sender").alias("sender_hash"), "start").distinct()
+
+
 def scatter_gather_accounts(fact: DataFrame, hours: int = 168) -> DataFrame:
     """Pairs of accounts linked by two or more go-betweens within ``hours``.
 

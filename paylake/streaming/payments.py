@@ -211,32 +211,24 @@ CYCLE_HOURS = 168
 def cycle_alerts_handler(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
     """One alert per payment that closes a cycle of 2 to 7 payments within a week.
 
-    Payments are kept once per key with the date they first landed.  Each batch
-    searches from its own payments only, among those close enough in time.
+    Payments are kept as they landed.  Each batch searches those close enough in
+    time to its own payments.
     """
     alerts, payments = root + "/alerts", root + "/payments"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = S.fact_from_raw(batch, ("ingestion_date",)).where("from_account != to_account")
-        new = (rows.groupBy("transaction_id", "transaction_ts", "from_account", "to_account")
-               .agg(F.min("ingestion_date").alias("landed"), F.min("amount_paid").alias("amount_paid")))
-        known = try_read_parquet(spark, payments)
-        if known is not None:
-            known = known.where(F.col("batch") < batch_id).drop("batch")
-            new = new.join(known.select("transaction_id"), "transaction_id", "left_anti")
-        new = materialize(new)
-        reach = new
-        if known is not None:
-            first, last = new.agg(F.min("transaction_ts"), F.max("transaction_ts")).first()
-            span = F.expr(f"INTERVAL {CYCLE_HOURS} HOURS")
-            reach = known.where(F.col("transaction_ts").between(F.lit(first) - span, F.lit(last) + span)).unionByName(new)
-        found = Y.closing_payments(new, reach, hours=CYCLE_HOURS)
+        _batch_write(rows.select("transaction_id", "transaction_ts", "from_account", "to_account", "amount_paid",
+                                 F.col("ingestion_date").alias("landed")), payments, batch_id)
+        known = spark.read.parquet(payments).where(F.col("batch") <= batch_id)
+        found = Y.closing_payments(known.where(F.col("batch") == batch_id), known, hours=CYCLE_HOURS)
         stored = try_read_parquet(spark, alerts)
         if stored is not None:
             found = found.join(stored.where(F.col("batch") < batch_id).select("transaction_id"),
                                "transaction_id", "left_anti")
-        _batch_write(found.join(reach.drop("landed"), "transaction_id"), alerts, batch_id)
-        _batch_write(new, payments, batch_id)
+        alert = ["transaction_id", "alert_date", "cycle_length", "transaction_ts", "from_account", "to_account"]
+        _batch_write(known.join(materialize(found), "transaction_id").groupBy(*alert)
+                     .agg(F.min("amount_paid").alias("amount_paid")), alerts, batch_id)
 
     return handle
 

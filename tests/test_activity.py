@@ -162,6 +162,23 @@ def test_cycles_match_following_every_chain(spark, longest):
     assert want and {r[0]: tuple(r)[1:] for r in Y.closing_payments(table, table, longest, 100).collect()} == want
 
 
+def test_only_payments_that_start_a_cycle_are_followed(spark, monkeypatch):
+    # made-up payments: a long chain of accounts, with one cycle of three payments at its end
+    hops = [(f"a{i}", f"a{i + 1}") for i in range(40)] + [("a40", "a41"), ("a41", "a39")]
+    rows = [(str(i), START + dt.timedelta(hours=i), *hop, START.date()) for i, hop in enumerate(hops)]
+    table = spark.createDataFrame(rows, "transaction_id string, transaction_ts timestamp, from_account string, "
+                                        "to_account string, landed date")
+    stored, keep = [], Y.materialize
+
+    def counted(df):
+        stored.append(keep(df))
+        return stored[-1]
+
+    monkeypatch.setattr(Y, "materialize", counted)
+    assert [tuple(r) for r in Y.closing_payments(table, table).collect()] == [("41", START.date(), 3)]
+    assert sum(df.count() for df in stored) < 10
+
+
 # --- reports by changed date ------------------------------------------------------------------------
 
 def _files(root):
