@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from paylake.functions import columns as C
 from paylake.functions.schemas import FACT_COLUMNS
+from paylake.operators import staging as S
 from paylake.sources import sinks
 from paylake.sources.tables import has_parquet_data, materialize, try_read_parquet
 
@@ -36,8 +37,11 @@ from paylake.sources.tables import has_parquet_data, materialize, try_read_parqu
 # columns and never show it.
 BATCH_COLUMN = "_landing"
 
-# Up to this many changed rows, some 50 MB, are sent to every task of a merge.
-FEW_CHANGES = 200_000
+# The hashes of up to this many changed keys, some 60 MB, are sent to every task of a merge.
+FEW_CHANGES = 1_000_000
+
+# Dates in more files than this, on average, are put together again if the files are small.
+MANY_FILES, SMALL_FILE = 8, 16 << 20
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("landing", T.StringType()),
@@ -116,12 +120,14 @@ def note_state(spark: SparkSession, path: str, state: str) -> None:
 def build_once(spark: SparkSession, fact_path: str, source: str, rows: DataFrame) -> bool:
     """Build the stored fact from ``rows`` if there is none or ``source`` changed since.
 
-    Returns whether the fact was built.
+    Returns whether the fact was built.  Keys and other derived columns are
+    computed after rows are dealt out by date, so they aren't moved.
     """
     state = changed_state(spark, fact_path, [source])
     if state is None:
         return False
-    sinks.write_fact(rows, fact_path, replace="all")
+    dealt = rows.hint("rebalance", "transaction_date")
+    sinks.write_fact(S.fact_rows(dealt), fact_path, replace="all", dealt=True)
     note_state(spark, fact_path, state)
     return True
 
@@ -143,34 +149,48 @@ def merge_upsert(spark: SparkSession, fact_path: str, delta: DataFrame, order: l
         return {"changed": 0, "inserted": 0}
     target = sinks.read_fact(spark, fact_path).where(F.col("transaction_date").isin(dates))
     digests = [C.row_digest(FACT_COLUMNS, salt).alias(f"_d{salt}") for salt in (0, 1)]
-    stored = target.select("transaction_id", F.struct(*digests).alias("_stored"))
+    keys = [C.row_digest(["transaction_id"], salt).alias(f"_k{salt}") for salt in (0, 1)]
+    stored = target.select(*keys, F.struct(*digests).alias("_stored"))
     changes = _materialize(
-        winners.select("transaction_id", "transaction_date", F.struct(*digests).alias("_landed"))
-        .join(stored, "transaction_id", "left").where(~F.col("_landed").eqNullSafe(F.col("_stored")))
+        winners.select("transaction_id", "transaction_date", *keys, F.struct(*digests).alias("_landed"))
+        .join(stored, ["_k0", "_k1"], "left").where(~F.col("_landed").eqNullSafe(F.col("_stored")))
         .groupBy("transaction_id", "transaction_date").agg(F.count("_stored").alias("_changed")))
     stats = changes.agg(F.sum("_changed").alias("changed"), F.count_if(F.col("_changed") == 0).alias("inserted")).first()
     touched = _dates(changes)
     if touched:
         if before_write:
             before_write(touched)
+        target = target.where(F.col("transaction_date").isin(touched))
+        in_place = (stats["changed"] or 0) <= FEW_CHANGES and not _in_pieces(spark, fact_path, len(_dates(target)))
         # The rows are read before the write puts new files in place of theirs.
-        sinks.write_fact(_merged(target.where(F.col("transaction_date").isin(touched)), winners, changes,
-                                 few=(stats["changed"] or 0) <= FEW_CHANGES), fact_path, replace="dates")
+        sinks.write_fact(_merged(target, winners, changes, in_place), fact_path, replace="dates", dealt=in_place)
     return {"changed": int(stats["changed"] or 0), "inserted": int(stats["inserted"])}
 
 
-def _merged(target: DataFrame, winners: DataFrame, changes: DataFrame, few: bool) -> DataFrame:
+def _in_pieces(spark: SparkSession, path: str, dates: int) -> bool:
+    """Whether the table at ``path`` has many small files for each of its ``dates``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = files.agg(F.count("length").alias("count"), F.avg("length").alias("size")).first()
+    return found["count"] > MANY_FILES * dates and found["size"] < SMALL_FILE
+
+
+def _merged(target: DataFrame, winners: DataFrame, changes: DataFrame, in_place: bool) -> DataFrame:
     """``target`` with the winners of changed keys in place of their rows, and the new winners.
 
-    When changed keys are ``few``, they are broadcast and ``target`` stays where it is.
+    With ``in_place``, rows of ``target`` that keep their values are not moved.
     """
     values = [c for c in FACT_COLUMNS if c != "transaction_id"]
     named = winners.join(changes.select("transaction_id", "_changed"), "transaction_id")
     replaced = named.where("_changed > 0").select("transaction_id", F.struct(*values).alias("_w"))
-    replaced = F.broadcast(replaced) if few else replaced
-    merged = target.join(replaced, "transaction_id", "left").select("transaction_id", *[
+    hashes = F.broadcast(changes.where("_changed > 0").select(F.xxhash64("transaction_id").alias("_hash")))
+    same_hash = F.xxhash64("transaction_id") == F.col("_hash")
+    affected = target.join(hashes, same_hash, "left_semi") if in_place else target
+    rows = affected.join(replaced, "transaction_id", "left").select("transaction_id", *[
         F.when(F.col("_w").isNotNull(), F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c) for c in values])
-    return merged.unionByName(named.where("_changed = 0").select(*FACT_COLUMNS))
+    rows = rows.unionByName(named.where("_changed = 0").select(*FACT_COLUMNS))
+    if not in_place:
+        return rows
+    return target.join(hashes, same_hash, "left_anti").unionByName(rows.hint("rebalance", "transaction_date"))
 
 
 # --- high-water mark refresh ----------------------------------------------------------

@@ -45,25 +45,23 @@ def _publish(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
-def _clustered(df: DataFrame, date_col: str, cluster: Iterable[str]) -> DataFrame:
-    # REBALANCE hashes rows by date and lets adaptive execution split a large
-    # date into several files, so a busy day never becomes one huge task.
-    return (df.hint("rebalance", date_col)
-            .sortWithinPartitions(date_col, *cluster))
-
-
 def write_fact(df: DataFrame, path: str, replace: str = "all",
-               extra_columns: Iterable[str] = ()) -> None:
+               extra_columns: Iterable[str] = (), dealt: bool = False) -> None:
     """Store fact rows partitioned by date and clustered within each date.
 
     ``replace``: ``"all"`` replaces every date partition, ``"dates"``
     replaces only the dates present in ``df`` and ``"append"`` adds files to
     the dates present in ``df``.  Dates absent from ``df`` are untouched in
-    the last two modes.
+    the last two modes.  Rows that are ``dealt`` out by date already stay in
+    their partitions.
     """
     cols = FACT_COLUMNS + list(extra_columns)
-    writer = _clustered(df.select(*cols), "transaction_date", FACT_CLUSTER_COLUMNS).write
-    writer = writer.partitionBy("transaction_date")
+    order = ["transaction_date", *FACT_CLUSTER_COLUMNS]
+    # REBALANCE hashes rows by date and lets adaptive execution split a large
+    # date into several files, so a busy day never becomes one huge task.
+    rows = df.select(*cols) if dealt else df.select(*cols).hint("rebalance", "transaction_date")
+    # Keys are hexadecimal digests, which zstd stores in half the space.
+    writer = rows.sortWithinPartitions(*order).write.option("compression", "zstd").partitionBy("transaction_date")
     if replace == "all":
         _publish(writer, df.sparkSession, path)
     elif replace == "dates":

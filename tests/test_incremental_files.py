@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from paylake.functions.schemas import FACT_COLUMNS, RAW_WITH_DATE_SCHEMA
@@ -93,3 +94,29 @@ def test_merge_rewrites_only_changed_dates(spark, warehouse):
     assert flags == {"A1": 0, "A2": 1, "A3": 0, "A7": 0}
     assert I.merge_upsert(spark, path, delta, ["landed_at", "line_no"]) == {"changed": 0, "inserted": 0}
     assert _files(path) == after
+
+
+def test_a_merge_leaves_unchanged_rows_where_they_are(spark, warehouse, monkeypatch):
+    path = os.path.join(warehouse, "fact")
+    base = [*BASE, _row(D(2024, 5, 2, 12), "A8", 80.0, dt.date(2024, 5, 3))]
+    sinks.write_fact(S.fact_from_raw(_raw(spark, base)), path, replace="all")
+    resent = [_row(D(2024, 5, 2, 11), "A2", 20.0, dt.date(2024, 5, 6), flag=1),
+              _row(D(2024, 5, 2, 7), "A7", 70.0, dt.date(2024, 5, 7))]
+    moved, write = [], DataFrameWriter.parquet
+
+    def seen(self, target, *args, **kwargs):
+        if target == path:  # whether all rows are dealt out, not only those that join the stored ones
+            plan = self._df._jdf.queryExecution().optimizedPlan().toString()
+            moved.append("RebalancePartitions" in plan.split("Union")[0])
+        return write(self, target, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    I.merge_upsert(spark, path, S.fact_from_raw(_raw(spark, resent)).withColumn("line_no", F.lit(1)), ["line_no"])
+    assert moved == [False]
+    # with too many changes to send to every task, all rows are dealt out again
+    monkeypatch.setattr(I, "FEW_CHANGES", 0)
+    again = [_row(*r[:1], r[2], r[5], r[11], flag=2) for r in resent]
+    I.merge_upsert(spark, path, S.fact_from_raw(_raw(spark, again)).withColumn("line_no", F.lit(1)), ["line_no"])
+    assert moved == [False, True]
+    flags = {r.from_account: r.is_laundering for r in sinks.read_fact(spark, path).collect()}
+    assert flags == {"A1": 0, "A2": 2, "A3": 0, "A7": 2, "A8": 0}
