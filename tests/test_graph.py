@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from paylake import jobs
+from paylake.operators import graph
 
 
 def _fact_rows(spark, data_dir):
@@ -87,6 +88,23 @@ def _tarjan(nodes, adj):
     return out
 
 
+def test_rounds_on_long_paths_store_a_few_rows_a_node(spark, monkeypatch):
+    names = np.random.default_rng(1).permutation(4000).tolist()
+    pairs = [(a, b) for at, (a, b) in enumerate(zip(names, names[1:])) if at != 2999] + [(4000, 4000)]
+    stored, cut = [], graph._cut
+
+    def counted(df):
+        kept = cut(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(graph, "_cut", counted)
+    found = graph.connected_components(spark.createDataFrame(pairs, "src long, dst long")).collect()
+    parts = [names[:3000], names[3000:], [4000]]
+    assert sorted(map(tuple, found)) == sorted((node, min(part)) for part in parts for node in part)
+    assert sum(stored) < 8 * len(found)
+
+
 def test_cycles_match_tarjan(spark, data_dir):
     edges = _flagged_edges(_fact_rows(spark, data_dir))
     adj = defaultdict(set)
