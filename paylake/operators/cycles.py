account_cycle_alerts: read payments twice to follow cycles, not seven times

Symptom: The search read all payments 14 times, and its last join read the chains that lead back four times over.
Evidence: On 310,302 payments it read 4,325,765 rows and shuffled 65 MB written, 155 MB read. The optimizer had split the join of half chains into one join for each length, and each round of following chains scanned all payments.
Fix: Half chains are shuffled once by their two accounts and matched in time order. Payments near the cycles found are picked out once, and the rounds read only those.
Effect: at 1 GB of input CPU 1712 -> 1322 s, shuffle 6.62 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 7.19 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8485 -> 6123 s, shuffle 39.71 -> 28.27 GB, spill 0.00 -> 0.00 GB, read 110.21 -> 43.14 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 1706 -> 1344 s, shuffle 6.62 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 7.19 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,16 +5,17 @@ account that one paid, whose last payment reaches the first sender.  Few
 payments start one.  These are found first: a cycle is two chains of half its
 length that meet, and of all half chains from one payment to one account only
 the earliest to arrive matters.  Full chains are then followed from the starts
-alone.
+alone, through the payments near them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylake.operators.skew import attach_per_key
 from paylake.sources.tables import materialize
 
 
@@ -34,6 +35,7 @@ def closing_payments(new: DataFrame, payments: DataFrame, longest: int = 7, hour
     edges = near.select(F.col("transaction_id").alias("id"), F.col("transaction_ts").alias("ts"),
                         "from_account", "to_account", F.col("landed").alias("edge_landed"))
     starts = materialize(cycle_starts(near, longest, hours))
+    edges = materialize(payments_around(edges, starts, longest, hours))
     begun = edges.join(starts, (F.xxhash64("from_account") == F.col("sender_hash")) & (F.col("ts") == F.col("start")))
     reached = [F.col("to_account").alias("account"), F.col("ts").alias("end"), F.col("id").alias("last")]
     chains = [materialize(begun.groupBy(F.col("from_account").alias("sender"), "start", *reached)
@@ -55,30 +57,68 @@ def closing_payments(new: DataFrame, payments: DataFrame, longest: int = 7, hour
 
 
 def cycle_starts(payments: DataFrame, longest: int, hours: int) -> DataFrame:
-    """``sender_hash, start`` of all payments that start a cycle.
+    """``sender_hash, start, halfway_hash`` of all payments that start a cycle.
 
-    Accounts are compared by their hashes, so a few others may be among them.
+    ``halfway_hash`` is an account where two half chains of the cycle meet; there
+    may be several.  Accounts are compared by their hashes, so a few other
+    payments may be among them.
     """
     span = F.expr(f"INTERVAL {hours} HOURS")
     sent = payments.select(F.xxhash64("from_account").alias("payer"), F.xxhash64("to_account").alias("payee"),
                            F.col("transaction_ts").alias("ts"))
     # Of an account's payments to another, a chain takes the first after it arrives.
     onward = sent.repartition("payer").groupBy("payer", "payee").agg(F.collect_set("ts").alias("times"))
-    halves = [sent.select(F.col("payer").alias("sender"), F.col("payee").alias("account"),
-                          F.col("ts").alias("start"), F.col("ts").alias("end"))]
-    for _ in range(1, (longest + 1) // 2):
+    halves = [sent.repartition("payee").select(F.col("payer").alias("sender"), F.col("payee").alias("account"),
+                                               F.col("ts").alias("start"), F.col("ts").alias("end"))]
+    half = (longest + 1) // 2
+    for length in range(2, half + 1):
         following = F.array_min(F.filter("times", lambda ts: ts > F.col("end")))
         step = (halves[-1].join(onward, F.col("account") == F.col("payer"))
                 .select("sender", F.col("payee").alias("account"), "start", following.alias("end"))
                 .where(F.col("end") <= F.col("start") + span))
-        halves.append(step.repartition("account").groupBy("account", "sender", "start").agg(F.min("end").alias("end"))
-                      .select("sender", "account", "start", "end"))
-    there = reduce(DataFrame.unionByName, halves)
-    back = reduce(DataFrame.unionByName, halves[:longest // 2]).select(
-        F.col("sender").alias("turn"), F.col("account").alias("home"), F.col("start").alias("left"), F.col("end").alias("back"))
-    met = ((F.col("sender") == F.col("home")) & (F.col("account") == F.col("turn"))
-           & (F.col("left") > F.col("end")) & (F.col("back") <= F.col("start") + span))
-    return there.join(back, met, "left_semi").select(F.col("sender").alias("sender_hash"), "start").distinct()
+        if length < half:
+            step = (step.repartition("account").groupBy("account", "sender", "start").agg(F.min("end").alias("end"))
+                    .select("sender", "account", "start", "end"))
+        halves.append(step)
+    chains = reduce(DataFrame.unionByName, [
+        chain.withColumn("returns", F.lit(length <= longest // 2)) for length, chain in enumerate(halves, 1)])
+    # Chains there and back link the same two accounts, so each chain is moved once and takes both parts.
+    linked = chains.select(F.least("sender", "account").alias("low"), F.greatest("sender", "account").alias("high"),
+                           (F.col("sender") < F.col("account")).alias("up"), "start", "end", "returns").repartition("low", "high")
+    # Most pairs are linked one way only.  They are dropped before the others are sorted by time.
+    pair = Window.partitionBy("low", "high")
+    both_ways = (linked.withColumn("ways", F.min("up").over(pair) != F.max("up").over(pair))
+                 .where(F.col("ways") | (F.col("low") == F.col("high"))))
+    sender, account = (F.when(F.col("up"), F.col(one)).otherwise(F.col(other)).alias("home")
+                       for one, other in (("low", "high"), ("high", "low")))
+    never = F.lit(None).cast("timestamp")
+    there = F.struct(sender, F.unix_micros("end").alias("at"), "start", never.alias("back"))
+    back = F.struct(account, F.unix_micros("start").alias("at"), never.alias("start"),
+                    F.when(F.col("returns"), F.col("end")).alias("back"))
+    later = Window.partitionBy("low", "high", "home").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    return (both_ways.select("low", "high", F.inline(F.array(there, back)))
+            .withColumn("back", F.min("back").over(later)).where(F.col("back") <= F.col("start") + span)
+            .select(F.col("home").alias("sender_hash"), "start",
+                    F.when(F.col("home") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("halfway_hash"))
+            .distinct())
+
+
+def payments_around(edges: DataFrame, starts: DataFrame, longest: int, hours: int) -> DataFrame:
+    """The distinct ``edges`` that can be part of a cycle begun in ``starts``, and a few others.
+
+    From its sender to the account halfway, and back, a cycle has at most half of
+    ``longest`` payments.  Steps from both accounts meet after half as many.
+    """
+    ends = F.explode(F.array(F.xxhash64("from_account"), F.xxhash64("to_account"))).alias("account_hash")
+    found = starts.select(F.explode(F.array("sender_hash", "halfway_hash")).alias("account_hash"),
+                          F.col("start").alias("since"), (F.col("start") + F.expr(f"INTERVAL {hours} HOURS")).alias("until"))
+    for _ in range(((longest + 1) // 2 + 1) // 2):
+        accounts = found.groupBy("account_hash").agg(
+            F.min("since").alias("since"), F.max("until").alias("until"), F.count(F.lit(1)).alias("payments"))
+        reached = (attach_per_key(edges.select("*", ends), accounts, ["account_hash"], "payments")
+                   .where(F.col("ts").between(F.col("since"), F.col("until"))))
+        found = reached.select(ends, "since", "until")
+    return reached.select(*edges.columns).distinct()
 
 
 def scatter_gather_accounts(fact: DataFrame, hours: int = 168) -> DataFrame:

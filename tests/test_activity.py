@@ -179,6 +179,38 @@ def test_only_payments_that_start_a_cycle_are_followed(spark, monkeypatch):
     assert sum(df.count() for df in stored) < 10
 
 
+def test_payments_are_read_to_find_cycles_and_not_to_follow_them(spark, warehouse, monkeypatch):
+    hops = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("e", "f"), ("f", "g"), ("g", "a")]
+    rows = [(str(i), START + dt.timedelta(hours=i), *hop, START.date()) for i, hop in enumerate(hops)]
+    source = warehouse + "/payments"
+    spark.createDataFrame(rows, "transaction_id string, transaction_ts timestamp, from_account string, "
+                                "to_account string, landed date").write.parquet(source)
+    reading, keep = [], Y.materialize
+
+    def noted(df):
+        reading.append(any(source in path for path in df.inputFiles()))
+        return keep(df)
+
+    monkeypatch.setattr(Y, "materialize", noted)
+    table = spark.read.parquet(source)
+    assert [tuple(r) for r in Y.closing_payments(table, table).collect()] == [("6", START.date(), 7)]
+    assert len(reading) > 7 and sum(reading) <= 2
+
+
+def test_repeated_payments_and_missing_accounts_change_no_cycle(spark):
+    rnd = random.Random(1)
+    rows = [(str(i), START + dt.timedelta(hours=rnd.randrange(300)), *rnd.sample("ABCDEFGH", 2), START.date())
+            for i in range(40)]
+    odd = [(f"from {i}", START + dt.timedelta(hours=i), None, "A", START.date()) for i in range(0, 300, 30)]
+    odd += [(f"to {i}", START + dt.timedelta(hours=i), "B", None, START.date()) for i in range(5, 300, 30)]
+    table = spark.createDataFrame(rows + rows + odd, "transaction_id string, transaction_ts timestamp, "
+                                                     "from_account string, to_account string, landed date")
+    want = cycles(rows, 5, 60)
+    assert want and {r[0]: tuple(r)[1:] for r in Y.closing_payments(table, table, 5, 60).collect()} == want
+    one_way = table.where("from_account < to_account")
+    assert Y.closing_payments(one_way, one_way, 5, 60).collect() == []
+
+
 # --- reports by changed date ------------------------------------------------------------------------
 
 def _files(root):
