surrogate_key_collisions: move only rows of keys in conflict

Symptom: The query shuffled 75 MB for 341,552 rows, nearly all of whose keys have no conflict.
Evidence: Each row went through the shuffle as the least and greatest value of 15 columns and a text digest. On 3.1 million payments that was 729 of 750 MB.
Fix: A first pass compares two 64-bit digests of the rows of each key. Only rows of keys whose digests differ are compared column by column. The input is read twice for this.
Effect: at 1 GB of input CPU 1561 -> 933 s, shuffle 7.55 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.61 GB, longest task 67 -> 23 s, peak JVM execution memory of a task 110 -> 336 MB; at 6 GB of input CPU 8194 -> 3995 s, shuffle 45.32 -> 9.91 GB, spill 59.23 -> 0.00 GB, read 7.82 -> 15.64 GB, longest task 89 -> 38 s, peak JVM execution memory of a task 268 -> 369 MB; with hot keys, at 1 GB of input CPU 1588 -> 1100 s, shuffle 7.54 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.61 GB, longest task 69 -> 23 s, peak JVM execution memory of a task 110 -> 336 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions import columns as C
 from paylake.functions.schemas import FACT_COLUMNS, RAW_COLUMNS
-from paylake.operators.skew import join_per_key
+from paylake.operators.skew import attach_per_key, join_per_key
 from paylake.sources.tables import materialize
 
 
@@ -66,7 +66,8 @@ def high_water_mark_drops(raw: DataFrame, landed: DataFrame, kept: DataFrame) ->
 def surrogate_key_collisions(fact: DataFrame) -> DataFrame:
     """Keys shared by rows that differ in some column.
 
-    One grouped pass, one shuffle of the rows by key.  Per key and column,
+    Nearly all keys have one row, or equal ones.  Two digests of each row tell
+    which keys do not, and only their rows are compared in full.  Per key and column,
     the least and greatest value are compared (plain partial aggregates);
     distinct rows are counted as the set of row fingerprints (MD5 of the
     row as JSON, NULL fields left out, NaN kept, times to the microsecond),
@@ -75,7 +76,7 @@ def surrogate_key_collisions(fact: DataFrame) -> DataFrame:
     others = [c for c in FACT_COLUMNS if c != "transaction_id"]
     fingerprint = F.md5(F.to_json(F.struct(*others),
                                   {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
-    per_key = fact.groupBy("transaction_id").agg(
+    per_key = _rows_in_conflict(fact, others).groupBy("transaction_id").agg(
         _count().alias("row_count"),
         *[(~F.min(F.struct(c)).eqNullSafe(F.max(F.struct(c)))).alias(f"_d_{c}") for c in others],
         F.collect_set(fingerprint).alias("_versions"))
@@ -89,6 +90,20 @@ def surrogate_key_collisions(fact: DataFrame) -> DataFrame:
                     "differing_columns"))
 
 
+def _rows_in_conflict(fact: DataFrame, columns: list[str]) -> DataFrame:
+    """All rows of keys whose rows differ in ``columns``.
+
+    Keys are compared by their hashes, so a few other rows may be among them.
+    """
+    hashed = F.xxhash64("transaction_id").alias("_key")
+    digests = fact.select(hashed, *[C.row_digest(columns, salt).alias(f"_d{salt}") for salt in (0, 1)])
+    differ = (digests.groupBy("_key")
+              .agg(_count().alias("_rows"), (F.min("_d0") != F.max("_d0")).alias("_differ0"),
+                   (F.min("_d1") != F.max("_d1")).alias("_differ1"))
+              .where("_differ0 OR _differ1").select("_key", "_rows"))
+    return attach_per_key(fact.select("*", hashed), differ, ["_key"], "_rows").where(F.col("_rows").isNotNull())
+
+
 # --- settlement and accounts ---------------------------------------------------------
 
 def settlement_reconciliation(raw: DataFrame) -> DataFrame:

@@ -8,11 +8,15 @@ import gzip
 import hashlib
 import math
 import os
+from functools import reduce
 from urllib.parse import quote
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paylake import jobs
+from paylake.operators import analysis as A
 from paylake.operators import marts_sql as MS
 from tests import landing_reference as ref
 from tests.compare import assert_same_rows, duck
@@ -193,6 +197,24 @@ def test_surrogate_key_collisions(spark, data_dir, parsed):
     assert_same_rows(jobs.surrogate_key_collisions(spark, data_dir).collect(), want)
 
 
+def test_only_rows_of_keys_in_conflict_are_compared_in_full(spark):
+    # made-up rows: a shared key, a missing one, equal copies, and zeros and NaN that count as equal
+    base = spark.range(1000).select(F.col("id").cast("string").alias("transaction_id"), *[
+        F.lit(1.0).alias(c) if c == "amount_paid" else F.lit("x").alias(c) for c in FACT[1:]])
+
+    def changed(key, **values):
+        row = base.limit(1).withColumn("transaction_id", F.lit(key).cast("string"))
+        return row.withColumns({name: F.lit(value) for name, value in values.items()})
+
+    rows = [changed("7", to_bank="y"), changed("7", to_bank=None), changed("8"), changed(None), changed(None, amount_paid=2.0),
+            changed("nan", amount_paid=float("nan")), changed("nan", amount_paid=float("nan")),
+            changed("zero", amount_paid=0.0), changed("zero", amount_paid=-0.0)]
+    found = A.surrogate_key_collisions(reduce(DataFrame.unionByName, rows, base))
+    assert {tuple(r)[:3] + tuple(r[3]) for r in found.collect()} == {("7", 3, 3, "to_bank"), (None, 2, 2, "amount_paid")}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan  # rows of other keys end there, before the shuffle
+
+
 def test_stream_ingest_equals_batch_load(spark, warehouse, data_dir, parsed):
     good, _ = parsed
     want = [tuple(g[c] for c in ref.RAW) + (g["ingestion_date"],) for g in good]
