@@ -39,6 +39,8 @@ BATCH_COLUMN = "_landing"
 
 # The hashes of up to this many changed keys, some 60 MB, are sent to every task of a merge.
 FEW_CHANGES = 1_000_000
+# The new values of up to this many changed rows take about as much, and are sent instead.
+FEW_ROWS = 200_000
 
 # Dates in more files than this, on average, are put together again if the files are small.
 MANY_FILES, SMALL_FILE = 8, 16 << 20
@@ -155,39 +157,50 @@ def merge_upsert(spark: SparkSession, fact_path: str, delta: DataFrame, order: l
         winners.select("transaction_id", "transaction_date", *keys, F.struct(*digests).alias("_landed"))
         .join(stored, ["_k0", "_k1"], "left").where(~F.col("_landed").eqNullSafe(F.col("_stored")))
         .groupBy("transaction_id", "transaction_date").agg(F.count("_stored").alias("_changed")))
-    stats = changes.agg(F.sum("_changed").alias("changed"), F.count_if(F.col("_changed") == 0).alias("inserted")).first()
-    touched = _dates(changes)
+    by_date = changes.groupBy("transaction_date").agg(
+        F.sum("_changed").alias("changed"), F.count_if(F.col("_changed") == 0).alias("inserted")).collect()
+    changed, inserted = (sum(row[name] for row in by_date) for name in ("changed", "inserted"))
+    touched = sorted(row["transaction_date"] for row in by_date if row["transaction_date"] is not None)
     if touched:
         if before_write:
             before_write(touched)
         target = target.where(F.col("transaction_date").isin(touched))
-        in_place = (stats["changed"] or 0) <= FEW_CHANGES and not _in_pieces(spark, fact_path, len(_dates(target)))
+        in_place = changed <= FEW_CHANGES and not _in_pieces(spark, fact_path, touched)
         # The rows are read before the write puts new files in place of theirs.
-        sinks.write_fact(_merged(target, winners, changes, in_place), fact_path, replace="dates", dealt=in_place)
-    return {"changed": int(stats["changed"] or 0), "inserted": int(stats["inserted"])}
+        sinks.write_fact(_merged(target, winners, changes, in_place, changed <= FEW_ROWS), fact_path, replace="dates", dealt=in_place)
+    return {"changed": changed, "inserted": inserted}
 
 
-def _in_pieces(spark: SparkSession, path: str, dates: int) -> bool:
-    """Whether the table at ``path`` has many small files for each of its ``dates``."""
+def _in_pieces(spark: SparkSession, path: str, dates: list[_dt.date]) -> bool:
+    """Whether the table at ``path`` has many small files for each of ``dates`` that it holds.
+
+    Lists files without reading them.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    found = files.agg(F.count("length").alias("count"), F.avg("length").alias("size")).first()
-    return found["count"] > MANY_FILES * dates and found["size"] < SMALL_FILE
+    date = F.regexp_extract("path", r"transaction_date=([^/]+)/", 1)
+    found = files.agg(F.count("length").alias("count"), F.avg("length").alias("size"),
+                      F.count_distinct(F.when(date.isin([str(d) for d in dates]), date)).alias("dates")).first()
+    return found["count"] > MANY_FILES * found["dates"] and found["size"] < SMALL_FILE
 
 
-def _merged(target: DataFrame, winners: DataFrame, changes: DataFrame, in_place: bool) -> DataFrame:
+def _merged(target: DataFrame, winners: DataFrame, changes: DataFrame, in_place: bool, few: bool) -> DataFrame:
     """``target`` with the winners of changed keys in place of their rows, and the new winners.
 
     With ``in_place``, rows of ``target`` that keep their values are not moved.
+    If only a ``few`` change, their new values go to the rows, and ``target`` is read once.
     """
     values = [c for c in FACT_COLUMNS if c != "transaction_id"]
     named = winners.join(changes.select("transaction_id", "_changed"), "transaction_id")
     replaced = named.where("_changed > 0").select("transaction_id", F.struct(*values).alias("_w"))
     hashes = F.broadcast(changes.where("_changed > 0").select(F.xxhash64("transaction_id").alias("_hash")))
     same_hash = F.xxhash64("transaction_id") == F.col("_hash")
-    affected = target.join(hashes, same_hash, "left_semi") if in_place else target
-    rows = affected.join(replaced, "transaction_id", "left").select("transaction_id", *[
+    affected = target.join(hashes, same_hash, "left_semi") if in_place and not few else target
+    rows = affected.join(F.broadcast(replaced) if few else replaced, "transaction_id", "left").select("transaction_id", *[
         F.when(F.col("_w").isNotNull(), F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c) for c in values])
-    rows = rows.unionByName(named.where("_changed = 0").select(*FACT_COLUMNS))
+    inserted = named.where("_changed = 0").select(*FACT_COLUMNS)
+    if in_place and few:
+        return rows.unionByName(inserted.hint("rebalance", "transaction_date"))
+    rows = rows.unionByName(inserted)
     if not in_place:
         return rows
     return target.join(hashes, same_hash, "left_anti").unionByName(rows.hint("rebalance", "transaction_date"))

@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -120,3 +121,25 @@ def test_a_merge_leaves_unchanged_rows_where_they_are(spark, warehouse, monkeypa
     assert moved == [False, True]
     flags = {r.from_account: r.is_laundering for r in sinks.read_fact(spark, path).collect()}
     assert flags == {"A1": 0, "A2": 2, "A3": 0, "A7": 2, "A8": 0}
+
+
+@pytest.mark.parametrize("few, scans", [(I.FEW_ROWS, 1), (0, 2)])
+def test_few_changes_are_merged_in_one_pass_over_the_stored_rows(spark, warehouse, monkeypatch, few, scans):
+    path = os.path.join(warehouse, "fact")
+    sinks.write_fact(S.fact_from_raw(_raw(spark, [*BASE, BASE[1]])), path, replace="all")  # one is stored twice
+    resent = [_row(D(2024, 5, 2, 11), "A2", 20.0, dt.date(2024, 5, 6), flag=1),
+              _row(D(2024, 5, 2, 7), "A9", None, dt.date(2024, 5, 7))]
+    read, write = [], DataFrameWriter.parquet
+
+    def seen(self, target, *args, **kwargs):
+        if target == path:
+            read.append(self._df._jdf.queryExecution().executedPlan().toString().count(f"[file:{path}"))
+        return write(self, target, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    monkeypatch.setattr(I, "FEW_ROWS", few)
+    delta = S.fact_from_raw(_raw(spark, resent)).withColumn("line_no", F.lit(1))
+    assert I.merge_upsert(spark, path, delta, ["line_no"]) == {"changed": 2, "inserted": 1}
+    assert read == [scans]
+    flags = sorted((r.from_account, r.is_laundering) for r in sinks.read_fact(spark, path).collect())
+    assert flags == [("A1", 0), ("A2", 1), ("A2", 1), ("A3", 0), ("A9", 0)]
